@@ -35,7 +35,7 @@ def parse_creation_date(c: str | Column) -> Column:
     and ``2013-02-30`` give NULL, as do ``12/05/2013`` and empty fields.
     """
     text = _col(c)
-    day = F.try_to_date(F.substr(text, F.lit(1), F.lit(10)), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.substr(text, F.lit(1), F.lit(10)), "yyyy-MM-dd")
     return F.when(text.rlike(DATE_TEXT_PATTERN), day)
 
 

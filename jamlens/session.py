@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings jamlens jobs are written for: adaptive execution re-plans joins
@@ -43,3 +45,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         )
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for job output under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/jamlens-{name}-{uuid.uuid4().hex}"
