@@ -1,0 +1,147 @@
+"""The four original reports on a hand-worked fixture with odd rows."""
+
+from __future__ import annotations
+
+import itertools
+
+import pytest
+
+from jamlens.operators.rank import check_n
+from jamlens.plans import reference
+from jamlens.sources.lines import read_text_lines
+
+from .conftest import line_table, rows, write_line_tables
+
+JAMS = [
+    "jam_id\tuser_id\tartist\ttitle",
+    "j1\tu1\tAlt-J\tBreezeblocks\t2012-01-01",
+    "j2\tU1\talt j\tbreezeblocks",
+    "j3\tu2\tALT-J\tBreezeblocks",
+    "j4\tu2\tLorde\tRoyals",
+    "j5\tu3\tLorde\tRoyals",
+    "j6\tu3\tLorde\tRoyals?",
+    "j7\tu4\tGrimes\t",
+    "j8\tu5\tGrimes",
+    "j-9\tu4\tBlur\tTender",
+    "",
+    "j10\tu6",
+]
+LIKES = ["user_id\tjam_id", "u2\tj1", "u2\tJ1", "u1\tj4", "u3\tj5", "u1\tj8", "u1\tj-9", "u1\tj99", "u7", "u8\t"]
+FOLLOWERS = ["u1\tu2", "u2\tu1"]
+
+
+@pytest.fixture(scope="module")
+def fixture_dir(spark, tmp_path_factory):
+    return write_line_tables(spark, str(tmp_path_factory.mktemp("ref")), JAMS, LIKES, FOLLOWERS)
+
+
+def test_dataset_summary(spark, fixture_dir):
+    assert rows(reference.dataset_summary(spark, fixture_dir)) == [(12, 10, 2, 9)]
+
+
+def test_top_tracks(spark, fixture_dir):
+    assert rows(reference.top_tracks(spark, fixture_dir)) == [
+        ("alt j", "breezeblocks", 3),
+        ("", "", 3),
+        ("lorde", "royals", 2),
+        ("lorde", "royals ", 1),
+        ("grimes", "", 1),
+    ]
+
+
+def test_top_artists(spark, fixture_dir):
+    assert rows(reference.top_artists(spark, fixture_dir)) == [("", 4), ("lorde", 2), ("alt j", 2), ("grimes", 1)]
+
+
+def test_top_similar_users_fills_zero_scores(spark, fixture_dir):
+    assert rows(reference.top_similar_users(spark, fixture_dir)) == [
+        ("u1", "u2", 2),
+        ("u2", "u3", 1),
+        ("u4", "user id", 0),
+        ("u3", "user id", 0),
+        ("u3", "u4", 0),
+    ]
+
+
+def _all_pairs_top(spark, fixture_dir, n):
+    vectors = {}
+    for r in reference.user_track_vectors(spark, fixture_dir).collect():
+        vectors.setdefault(r.user_id, {})[(r.artist, r.title)] = r.n
+    scored = []
+    for a, b in itertools.combinations(sorted(vectors), 2):
+        s = sum(vectors[a][t] * vectors[b].get(t, 0) for t in vectors[a])
+        scored.append((s, a, b))
+    scored.sort(reverse=True)
+    return [(a, b, s) for s, a, b in scored[:n]]
+
+
+@pytest.mark.parametrize("n", [0, 1, 3, 5, 7, 15, 40])
+def test_top_similar_users_equals_all_pairs(spark, fixture_dir, n):
+    assert rows(reference.top_similar_users(spark, fixture_dir, n)) == _all_pairs_top(spark, fixture_dir, n)
+
+
+def test_bad_n_is_rejected():
+    for bad in (-1, 1.5, "5", True):
+        with pytest.raises(ValueError):
+            check_n(bad)
+
+
+def test_empty_input(spark, tmp_path):
+    folder = write_line_tables(spark, str(tmp_path), [], [], [])
+    assert rows(reference.dataset_summary(spark, folder)) == [(0, 0, 0, 0)]
+    assert rows(reference.top_tracks(spark, folder)) == []
+    assert rows(reference.top_similar_users(spark, folder)) == []
+
+
+def test_repeated_jam_id_collects_likes_per_row(spark, tmp_path):
+    folder = write_line_tables(
+        spark, str(tmp_path), ["j1\tu1\tA\tx", "j1\tu2\tA\ty"], ["v\tj1", "w\tj1", "v\tj1"], []
+    )
+    assert rows(reference.top_artists(spark, folder)) == [("a", 6)]
+
+
+def test_track_counts_sum_to_line_count(spark, fixture_dir):
+    total = sum(r.n_jams for r in reference.track_counts(spark, fixture_dir).collect())
+    assert total == len(JAMS)
+
+
+def test_write_all_reports_layout_and_round_trip(spark, fixture_dir, tmp_path):
+    out = str(tmp_path / "reports")
+    got = rows(reference.write_all_reports(spark, fixture_dir, out).orderBy("report", "line_no"))
+    jams = [line for report, _, line in got if report == "topJams.csv"]
+    artists = [line for report, _, line in got if report == "topArtists.csv"]
+    sims = [line for report, _, line in got if report == "topSimUsers.csv"]
+    assert jams == [
+        "Artist, Title, Count",
+        "alt j,breezeblocks, 3",
+        ",, 3",
+        "lorde,royals, 2",
+        "lorde,royals , 1",
+        "grimes,, 1",
+    ]
+    assert artists == ["Artist, #Likes", ", 4", "lorde, 2", "alt j, 2", "grimes, 1"]
+    assert sims[0] == "user_id1, user_id2, Cosine similarity" and sims[1] == "u1,u2,2"
+    raw = (tmp_path / "reports" / "topJams.csv").read_bytes()
+    assert not raw.endswith(b"\n") and raw.count(b"\n") == 5
+    # Writing again replaces the reports.
+    again = reference.write_all_reports(spark, fixture_dir, out, n=1)
+    assert again.filter("report = 'topJams.csv'").count() == 2
+
+
+def test_read_text_lines_numbers_lines_across_splits(spark, tmp_path):
+    # Made-up deliveries with blank lines, CRLF and no final line break.
+    lines_a = [f"row {i}\twith\ttabs" if i % 7 else "" for i in range(1, 4001)]
+    lines_b = ["x\ty", "", "last"]
+    (tmp_path / "a.tsv").write_text("\n".join(lines_a) + "\n")
+    (tmp_path / "b.tsv").write_bytes("\r\n".join(lines_b).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        got = rows(read_text_lines(spark, str(tmp_path)).orderBy("file", "line_no"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = [("a.tsv", i + 1, v) for i, v in enumerate(lines_a)] + [("b.tsv", i + 1, v) for i, v in enumerate(lines_b)]
+    assert got == expected
+
+
+def test_line_table_helper(spark):
+    assert line_table(spark, ["a", "b"]).count() == 2
