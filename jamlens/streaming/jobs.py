@@ -218,10 +218,13 @@ def stream_daily_jams_watermark(
 ) -> DataFrame:
     """Daily jam counts with an event-time watermark; later lines are dropped.
 
-    A day is closed, and written once, when the watermark (latest posting
-    date seen minus ``lateness``) passes its end; lines for closed days are
-    discarded. Copies of a line are dropped within the watermark. The output
-    goes to a file sink whose log makes it exactly-once.
+    The watermark is the latest posting date seen minus ``lateness``. A day
+    is closed, and written once, in the micro-batch where the watermark
+    passes its end; a line arriving in a later micro-batch for a day that is
+    already closed is discarded (Spark compares arriving lines with the
+    previous batch's watermark). Copies of a line are dropped within the
+    watermark. The output goes to a file sink whose log makes it
+    exactly-once; days still open when the input ends are not written.
     """
     lines = read_deliveries(spark, landing_dir, files_per_batch)
     jams = ingest.ingest_jam_lines(lines, deduplicate=False).valid.filter(F.col("creation_date").isNotNull())
