@@ -119,9 +119,7 @@ def dedup_follows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _file_quality(lines: DataFrame, rule: ingest.LineRule, table_name: str) -> DataFrame:
-    per_line = lines.groupBy("file", "line_no").agg(
-        F.count(F.lit(1)).alias("_copies"), F.min("value").alias("value")
-    )
+    per_line = lines.groupBy("file", "line_no", "value").agg(F.count(F.lit(1)).alias("_copies"))
     classified = ingest.classify_lines(per_line, rule)
     kind = F.col("kind")
     return classified.groupBy("file").agg(

@@ -21,9 +21,26 @@ LIKE_LINES = "like_lines"
 FOLLOWER_LINES = "follower_lines"
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A single large row group or a compressed text file is read by one task,
+    and every per-line step after it (splitting, regular expressions,
+    normalisation) would run in that task too. Such an input is spread
+    round-robin once; an input with enough splits is returned unchanged, so
+    large tables never pay for the extra exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Hash on the line address: removing re-delivered copies later needs
+        # exactly this clustering, so it reuses the exchange.
+        return df.repartition(cores, "file", "line_no")
+    return df
+
+
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet line table, keeping only ``file, line_no, value``."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
+    return spread_input(spark.read.parquet(path).select(*LINE_COLUMNS))
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -97,7 +114,9 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per delivered ``(file, line_no)``.
 
-    A re-delivered line is an exact copy, so any copy represents it. The
-    shuffle is keyed on the line's address, which has no hot keys.
+    A re-delivered line is an exact copy (same address, same text), so a
+    hash ``distinct`` over the three columns keeps one of each. Its shuffle
+    is keyed on the line, which has no hot keys, and it combines copies
+    map-side.
     """
-    return lines.dropDuplicates(["file", "line_no"])
+    return lines.select(*LINE_COLUMNS).distinct()
