@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamlens.operators.rank import top_n
+from jamlens.operators.skew import lookup_join
 from jamlens.operators.sketches import distinct_estimate, hash_sample, heavy_hitters
 from jamlens.plans.activity import likers_per_current_jam
 from jamlens.plans.catalog import artist_jams, month_of
@@ -44,7 +45,7 @@ def approx_distinct_likers_by_artist(spark: SparkSession, base_dir: str) -> Data
     t = load_line_tables(spark, base_dir)
     jams = artist_jams(current_jams_of(t.jams)).select("jam_id", "artist_key")
     likes = distinct_likes_of(t.likes).select("user_id", "jam_id")
-    return likes.join(jams, "jam_id").groupBy("artist_key").agg(
+    return lookup_join(likes, jams, "jam_id").groupBy("artist_key").agg(
         distinct_estimate("user_id").alias("n_likers_est")
     )
 

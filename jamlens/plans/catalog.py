@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from jamlens.functions.text import name_key
 from jamlens.functions.values import link_host
 from jamlens.operators.rank import top_n, top_n_per_group
+from jamlens.operators.skew import lookup_join
 from jamlens.plans.cleaning import (
     DEDUP_LIKES_SQL,
     UPSERT_JAMS_SQL,
@@ -140,7 +141,7 @@ def artist_reach(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_jams"), F.count_distinct("user_id").alias("n_posters")
     )
     likes = distinct_likes_of(t.likes).select("user_id", "jam_id")
-    liked = likes.join(jams.select("jam_id", "artist_key"), "jam_id").groupBy("artist_key").agg(
+    liked = lookup_join(likes, jams.select("jam_id", "artist_key"), "jam_id").groupBy("artist_key").agg(
         F.count(F.lit(1)).alias("n_likes"), F.count_distinct("user_id").alias("n_likers")
     )
     return posted.join(liked, "artist_key", "left").select(

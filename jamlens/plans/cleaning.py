@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from jamlens.functions.text import name_key
 from jamlens.operators import ingest, merge
+from jamlens.operators.skew import lookup_join
 from jamlens.sources.lines import (
     FOLLOWER_LINES,
     JAM_LINES,
@@ -235,9 +236,9 @@ def like_facts_of(jam_lines: DataFrame, like_lines: DataFrame, follower_lines: D
         F.col("follower_user_id").alias("liker_id"),
         F.lit(True).alias("_follows"),
     )
-    # The hot jam's likes share one join key here; adaptive execution splits
-    # that skewed partition and replicates the single matching jam row.
-    facts = likes.join(jams, "jam_id", "inner")
+    # The hot jam's likes share one join key; the most liked jams are joined
+    # through a broadcast of their own rows instead of one shuffled task.
+    facts = lookup_join(likes, jams, "jam_id")
     return facts.join(follows, ["poster_id", "liker_id"], "left").select(
         "liker_id",
         "jam_id",

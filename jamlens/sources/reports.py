@@ -13,7 +13,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -24,17 +25,26 @@ class ReportLayout:
     columns: tuple[str, ...]
 
 
-TOP_TRACKS_LAYOUT = ReportLayout("topJams.csv", "Artist, Title, Count", "{},{}, {}", ("artist", "title", "n_jams"))
-TOP_ARTISTS_LAYOUT = ReportLayout("topArtists.csv", "Artist, #Likes", "{}, {}", ("artist", "n_likes"))
+# The original report layouts: header line, then one formatted line per row.
+TOP_TRACKS_LAYOUT = ReportLayout("topJams.csv", "Artist, Title, Count", "%s,%s, %d", ("artist", "title", "n_jams"))
+TOP_ARTISTS_LAYOUT = ReportLayout("topArtists.csv", "Artist, #Likes", "%s, %d", ("artist", "n_likes"))
 TOP_SIMILAR_USERS_LAYOUT = ReportLayout(
-    "topSimUsers.csv", "user_id1, user_id2, Cosine similarity", "{},{},{}", ("user_id1", "user_id2", "score")
+    "topSimUsers.csv", "user_id1, user_id2, Cosine similarity", "%s,%s,%d", ("user_id1", "user_id2", "score")
 )
 
 
-def format_report_text(rows: Sequence[Sequence[object]], layout: ReportLayout) -> str:
-    """Header and rows joined by line breaks, none after the last row."""
-    lines = [layout.header] + [layout.row_format.format(*row) for row in rows]
-    return "\n".join(lines)
+def format_report_lines(ranking: DataFrame, order: Sequence[Column], layout: ReportLayout) -> DataFrame:
+    """A ranking rendered as report lines ``(line_no, line)``, header first.
+
+    Formatting uses Spark's ``format_string``. The numbering window has no
+    partition key, which is only right for a ranking already cut to N rows.
+    """
+    body = ranking.select(
+        F.row_number().over(Window.orderBy(*order)).alias("_r"),
+        F.format_string(layout.row_format, *[F.col(c) for c in layout.columns]).alias("line"),
+    )
+    header = ranking.sparkSession.createDataFrame([(0, layout.header)], "_r int, line string")
+    return header.unionByName(body).select((F.col("_r") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -62,7 +72,7 @@ def write_report(
     out_dir: str,
 ) -> str:
     """Write a bounded ranking as ``out_dir/<layout.file_name>``; return its path."""
-    rows = ranking.orderBy(*order).select(*layout.columns).collect()
+    lines = format_report_lines(ranking, order, layout).orderBy("line_no").collect()
     path = f"{out_dir.rstrip('/')}/{layout.file_name}"
-    write_text_file(spark, path, format_report_text([tuple(r) for r in rows], layout))
+    write_text_file(spark, path, "\n".join(r.line for r in lines))
     return path

@@ -137,3 +137,36 @@ def test_hash_sample_is_reproducible(spark):
     b = {r.k for r in hash_sample(df.repartition(11), "k", 0.1, 5).collect()}
     c = {r.k for r in hash_sample(df, "k", 0.1, 6).collect()}
     assert a == b and a != c and abs(len(a) - 2000) < 4 * (20000 * 0.1 * 0.9) ** 0.5
+
+
+def test_lookup_join_equals_plain_join_with_hot_keys(spark):
+    from jamlens.operators.skew import lookup_join
+
+    rnd = random.Random(9)
+    # One key carries a third of the fact rows; some facts have no dimension row.
+    facts = [("hot" if rnd.random() < 0.33 else f"k{rnd.randrange(300)}", i) for i in range(3000)]
+    dim = [(f"k{i}", i * 2) for i in range(0, 250)] + [("hot", -1)]
+    f = spark.createDataFrame(facts, "key string, v long")
+    d = spark.createDataFrame(dim, "key string, w long")
+    expected = sorted(rows(f.join(d, "key")))
+    assert sorted(rows(lookup_join(f, d, "key", hot_keys=5))) == expected
+    assert sorted(rows(lookup_join(f, d, "key", hot_keys=1000))) == expected
+
+
+def test_score_pairs_includes_zero_scores(spark):
+    from jamlens.operators.similarity import score_pairs
+
+    vectors = spark.createDataFrame(
+        [("a", "t1", "", 2), ("b", "t1", "", 3), ("b", "t2", "", 1), ("c", "t3", "", 1)],
+        "user_id string, artist string, title string, n long",
+    )
+    pairs = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "c")], "user_id1 string, user_id2 string")
+    assert sorted(rows(score_pairs(pairs, vectors))) == [("a", "b", 6), ("a", "c", 0), ("b", "c", 0)]
+
+
+def test_format_report_lines(spark):
+    from jamlens.sources.reports import TOP_TRACKS_LAYOUT, format_report_lines
+
+    ranking = spark.createDataFrame([("b", "x ", 2), ("a", "", 3)], "artist string, title string, n_jams long")
+    got = rows(format_report_lines(ranking, [F.desc("n_jams")], TOP_TRACKS_LAYOUT).orderBy("line_no"))
+    assert got == [(1, "Artist, Title, Count"), (2, "a,, 3"), (3, "b,x , 2")]
