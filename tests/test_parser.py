@@ -97,3 +97,23 @@ def test_link_host(spark):
     ]
     df = spark.createDataFrame([(c,) for c, _ in cases], "s string").select(link_host("s"))
     assert [r[0] for r in df.collect()] == [e for _, e in cases]
+
+
+def test_ingest_reasons_and_typing(spark):
+    from jamlens.operators import ingest
+
+    a, b = "A" * 32, "b" * 32
+    lines = [
+        "jam_id\tuser_id\tartist\ttitle\tcreation_date\tlink\ttrack_uri",
+        f" {a} \t{b}\tArtist \tTitle\t2013-02-30\t\t",
+        f"{a}\t{b}\tx\ty\t2013-02-03 10:00:00\thttp://h/x\tmusic:track:1\t",
+        f"{a}\t{b}\tx\ty\t2013-02-03\t\t\textra",
+        f'"{a}"\t"{b}"\t"x"\t"y"\t"2013-02-03"\t""\t""',
+        "",
+        f"{a}\t{b}",
+    ]
+    result = ingest.ingest_jam_lines(line_table(spark, lines))
+    valid = sorted(rows(result.valid.select("line_no", "jam_id", "artist", F.col("creation_date").cast("string"), "link")))
+    assert valid == [(2, "a" * 32, "Artist ", None, None), (3, "a" * 32, "x", "2013-02-03", "http://h/x")]
+    bad = sorted(rows(result.quarantine.select("line_no", "reason")))
+    assert bad == [(4, "field_count"), (5, "bad_id"), (6, "field_count"), (7, "field_count")]
