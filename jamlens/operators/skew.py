@@ -26,3 +26,24 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, hot_keys: int = HOT_
     cold_facts = tagged.filter(F.col("_hot").isNull()).drop("_hot")
     hot_dim = dim.join(F.broadcast(hot.select(key)), key)
     return cold_facts.join(dim, key).unionByName(hot_facts.join(F.broadcast(hot_dim), key))
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, block_rows: int = 100_000) -> DataFrame:
+    """Inner join on ``key`` where one key may hold many rows on both sides.
+
+    A key with ``c`` left rows is split into ``B = ceil(c / block_rows)``
+    blocks by a hash of the whole left row, and that key's right rows are
+    copied once per block, so each task pairs at most ``block_rows`` left
+    rows of a key with its right rows. Keys under the bound keep ``B = 1``.
+    The result equals ``left.join(right, key)``.
+    """
+    sizes = left.groupBy(key).agg(F.count(F.lit(1)).alias("_c")).select(
+        key, F.greatest(F.lit(1), F.ceil(F.col("_c") / F.lit(block_rows))).cast("int").alias("_b")
+    )
+    salted_left = left.join(sizes, key).withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.col("_b")).cast("int")
+    ).drop("_b")
+    salted_right = right.join(sizes, key).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_b") - 1))
+    ).drop("_b")
+    return salted_left.join(salted_right, [key, "_salt"]).drop("_salt")

@@ -170,3 +170,16 @@ def test_format_report_lines(spark):
     ranking = spark.createDataFrame([("b", "x ", 2), ("a", "", 3)], "artist string, title string, n_jams long")
     got = rows(format_report_lines(ranking, [F.desc("n_jams")], TOP_TRACKS_LAYOUT).orderBy("line_no"))
     assert got == [(1, "Artist, Title, Count"), (2, "a,, 3"), (3, "b,x , 2")]
+
+
+@pytest.mark.parametrize("block_rows", [1, 7, 10_000])
+def test_salted_join_equals_plain_join(spark, block_rows):
+    from jamlens.operators.skew import salted_join
+
+    rnd = random.Random(11)
+    # A key that holds a third of the rows on both sides.
+    left = [("hot" if rnd.random() < 0.33 else f"k{rnd.randrange(40)}", i) for i in range(600)]
+    right = [("hot" if rnd.random() < 0.33 else f"k{rnd.randrange(40)}", -i) for i in range(90)]
+    lf = spark.createDataFrame(left, "key string, a long")
+    rf = spark.createDataFrame(right, "key string, b long")
+    assert sorted(rows(salted_join(lf, rf, "key", block_rows))) == sorted(rows(lf.join(rf, "key")))
