@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,22 +12,41 @@ from pyspark.sql import functions as F
 HOT_KEYS = 64
 
 
-def lookup_join(facts: DataFrame, dim: DataFrame, key: str, hot_keys: int = HOT_KEYS) -> DataFrame:
-    """Inner join of ``facts`` with ``dim``, which has at most one row per ``key``.
+def hot_keys_of(facts: DataFrame, keys: str | Sequence[str], hot_keys: int = HOT_KEYS) -> DataFrame:
+    """The ``hot_keys`` most frequent key values of ``facts`` (at most that many rows).
+
+    Counting combines map-side and the cut is a bounded top-k, so finding
+    them never gathers a key's rows.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    counts = facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.orderBy(F.desc("_n"), *[F.asc(k) for k in keys]).limit(hot_keys).select(*keys)
+
+
+def lookup_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    keys: str | Sequence[str],
+    hot_keys: int = HOT_KEYS,
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """Inner join of ``facts`` with ``dim``, which has at most one row per key.
 
-    The ``hot_keys`` most frequent keys of ``facts`` (found with a map-side
-    combined count and a bounded top-k) are joined through a broadcast of
-    their few dimension rows, so their fact rows are never shuffled to one
-    task; all other keys use the ordinary shuffled join. The result equals
-    ``facts.join(dim, key)``.
+    The most frequent keys of ``facts`` (``hot``, or the top ``hot_keys``
+    found with ``hot_keys_of``) are joined through a broadcast of their few
+    dimension rows, so their fact rows are never shuffled to one task; all
+    other keys use the ordinary shuffled join. Iterative jobs pass ``hot``
+    computed once. The result equals ``facts.join(dim, keys)``.
     """
-    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.orderBy(F.desc("_n"), F.asc(key)).limit(hot_keys).select(key, F.lit(True).alias("_hot"))
-    tagged = facts.join(F.broadcast(hot), key, "left")
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if hot is None:
+        hot = hot_keys_of(facts, keys, hot_keys)
+    flagged = hot.select(*keys, F.lit(True).alias("_hot"))
+    tagged = facts.join(F.broadcast(flagged), keys, "left")
     hot_facts = tagged.filter(F.col("_hot")).drop("_hot")
     cold_facts = tagged.filter(F.col("_hot").isNull()).drop("_hot")
-    hot_dim = dim.join(F.broadcast(hot.select(key)), key)
-    return cold_facts.join(dim, key).unionByName(hot_facts.join(F.broadcast(hot_dim), key))
+    hot_dim = dim.join(F.broadcast(hot.select(*keys)), keys)
+    return cold_facts.join(dim, keys).unionByName(hot_facts.join(F.broadcast(hot_dim), keys))
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, block_rows: int = 100_000) -> DataFrame:
