@@ -49,22 +49,30 @@ def lookup_join(
     return cold_facts.join(dim, keys).unionByName(hot_facts.join(F.broadcast(hot_dim), keys))
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, block_rows: int = 100_000) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, block_rows: int = 100_000, max_salted: int = 4096
+) -> DataFrame:
     """Inner join on ``key`` where one key may hold many rows on both sides.
 
-    A key with ``c`` left rows is split into ``B = ceil(c / block_rows)``
-    blocks by a hash of the whole left row, and that key's right rows are
-    copied once per block, so each task pairs at most ``block_rows`` left
-    rows of a key with its right rows. Keys under the bound keep ``B = 1``.
-    The result equals ``left.join(right, key)``.
+    A key with ``c > block_rows`` left rows is split into
+    ``B = ceil(c / block_rows)`` blocks by a hash of the whole left row, and
+    that key's right rows are copied once per block, so each task pairs at
+    most ``block_rows`` left rows of a key with its right rows. The block
+    counts of the ``max_salted`` largest such keys travel by broadcast; all
+    other keys join unsalted. The result equals ``left.join(right, key)``.
     """
-    sizes = left.groupBy(key).agg(F.count(F.lit(1)).alias("_c")).select(
-        key, F.greatest(F.lit(1), F.ceil(F.col("_c") / F.lit(block_rows))).cast("int").alias("_b")
+    counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
+    salted = (
+        counts.filter(F.col("_c") > block_rows)
+        .orderBy(F.desc("_c"), F.asc(key))
+        .limit(max_salted)
+        .select(key, F.ceil(F.col("_c") / F.lit(block_rows)).cast("int").alias("_b"))
     )
-    salted_left = left.join(sizes, key).withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.col("_b")).cast("int")
+    blocks = F.coalesce(F.col("_b"), F.lit(1))
+    salted_left = left.join(F.broadcast(salted), key, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), blocks).cast("int")
     ).drop("_b")
-    salted_right = right.join(sizes, key).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_b") - 1))
+    salted_right = right.join(F.broadcast(salted), key, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), blocks - 1))
     ).drop("_b")
     return salted_left.join(salted_right, [key, "_salt"]).drop("_salt")
