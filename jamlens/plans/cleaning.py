@@ -31,6 +31,7 @@ from jamlens.sources.lines import (
     load_jam_lines,
     load_like_lines,
     load_line_tables,
+    spread_input,
 )
 
 # ------------------------------------------------------------ shared steps
@@ -120,7 +121,11 @@ def dedup_follows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _file_quality(lines: DataFrame, rule: ingest.LineRule, table_name: str) -> DataFrame:
-    per_line = lines.groupBy("file", "line_no", "value").agg(F.count(F.lit(1)).alias("_copies"))
+    per_line = (
+        spread_input(lines, "file", "line_no")
+        .groupBy("file", "line_no", "value")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
     classified = ingest.classify_lines(per_line, rule)
     kind = F.col("kind")
     return classified.groupBy("file").agg(

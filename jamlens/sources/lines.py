@@ -21,26 +21,26 @@ LIKE_LINES = "like_lines"
 FOLLOWER_LINES = "follower_lines"
 
 
-def spread_input(df: DataFrame) -> DataFrame:
+def spread_input(df: DataFrame, *keys: str) -> DataFrame:
     """Spread an input that arrives in fewer splits than the cluster has cores.
 
     A single large row group or a compressed text file is read by one task,
     and every per-line step after it (splitting, regular expressions,
-    normalisation) would run in that task too. Such an input is spread
-    round-robin once; an input with enough splits is returned unchanged, so
+    normalisation) would run in that task too. Such an input is spread once,
+    by ``keys`` when given (so a later step clustered on them reuses the
+    exchange), round-robin otherwise (so the scan still reads only the
+    columns used). An input with enough splits is returned unchanged, so
     large tables never pay for the extra exchange.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        # Hash on the line address: removing re-delivered copies later needs
-        # exactly this clustering, so it reuses the exchange.
-        return df.repartition(cores, "file", "line_no")
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet line table, keeping only ``file, line_no, value``."""
-    return spread_input(spark.read.parquet(path).select(*LINE_COLUMNS))
+    return spark.read.parquet(path).select(*LINE_COLUMNS)
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -119,4 +119,4 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     is keyed on the line, which has no hot keys, and it combines copies
     map-side.
     """
-    return lines.select(*LINE_COLUMNS).distinct()
+    return spread_input(lines.select(*LINE_COLUMNS), "file", "line_no").distinct()
