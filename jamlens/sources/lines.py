@@ -65,6 +65,28 @@ def load_line_tables(spark: SparkSession, base_dir: str) -> LineTables:
     )
 
 
+def load_text_tables(
+    spark: SparkSession, jams: str | list[str], likes: str | list[str], followers: str | list[str]
+) -> LineTables:
+    """The three inputs from delivered tab-separated text files (paths or globs)."""
+    return LineTables(
+        jams=read_text_lines(spark, jams),
+        likes=read_text_lines(spark, likes),
+        followers=read_text_lines(spark, followers),
+    )
+
+
+def write_line_tables(tables: LineTables, out_dir: str) -> str:
+    """Store the three inputs as Parquet line tables under ``out_dir``.
+
+    Every job that takes a base folder can then run on them.
+    """
+    root = out_dir.rstrip("/")
+    for name, df in ((JAM_LINES, tables.jams), (LIKE_LINES, tables.likes), (FOLLOWER_LINES, tables.followers)):
+        df.write.mode("overwrite").parquet(table_path(root, name))
+    return root
+
+
 def load_jam_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_line_table(spark, table_path(base_dir, JAM_LINES))
 

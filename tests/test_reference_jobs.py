@@ -145,3 +145,22 @@ def test_read_text_lines_numbers_lines_across_splits(spark, tmp_path):
 
 def test_line_table_helper(spark):
     assert line_table(spark, ["a", "b"]).count() == 2
+
+
+def test_reports_from_text_deliveries(spark, fixture_dir, tmp_path):
+    from jamlens.sources.lines import load_text_tables, write_line_tables
+
+    for name, lines in (("jams.tsv", JAMS), ("likes.tsv", LIKES), ("followers.tsv", FOLLOWERS)):
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    out = tmp_path / "out"
+    summary = reference.reports_from_text(
+        spark, str(tmp_path / "jams.tsv"), str(tmp_path / "likes.tsv"), str(tmp_path / "followers.tsv"), str(out)
+    )
+    assert rows(summary) == [(12, 10, 2, 9)]
+    from_parquet = tmp_path / "parquet"
+    reference.write_all_reports(spark, fixture_dir, str(from_parquet))
+    for report in ("topJams.csv", "topArtists.csv", "topSimUsers.csv"):
+        assert (out / report).read_text() == (from_parquet / report).read_text()
+    tables = load_text_tables(spark, str(tmp_path / "jams.tsv"), str(tmp_path / "likes.tsv"), str(tmp_path / "followers.tsv"))
+    stored = write_line_tables(tables, str(tmp_path / "tables"))
+    assert rows(reference.top_tracks(spark, stored)) == rows(reference.top_tracks(spark, fixture_dir))
