@@ -164,3 +164,10 @@ def test_reports_from_text_deliveries(spark, fixture_dir, tmp_path):
     tables = load_text_tables(spark, str(tmp_path / "jams.tsv"), str(tmp_path / "likes.tsv"), str(tmp_path / "followers.tsv"))
     stored = write_line_tables(tables, str(tmp_path / "tables"))
     assert rows(reference.top_tracks(spark, stored)) == rows(reference.top_tracks(spark, fixture_dir))
+
+
+def test_read_text_lines_repairs_invalid_utf8(spark, tmp_path):
+    # Deliberately corrupted bytes, made up for the test.
+    (tmp_path / "bad.tsv").write_bytes(b"ok\tline\nbroken \xff\xfe byte\n\xc3\xa9t\xc3\xa9")
+    got = rows(read_text_lines(spark, str(tmp_path / "bad.tsv")).orderBy("line_no"))
+    assert got == [("bad.tsv", 1, "ok\tline"), ("bad.tsv", 2, "broken �� byte"), ("bad.tsv", 3, "été")]
