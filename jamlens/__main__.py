@@ -17,10 +17,10 @@ import argparse
 import inspect
 import sys
 
-from jamlens.plans import activity, approximate, catalog, cleaning, models, reference, similarity, social
+from jamlens.plans import activity, approximate, catalog, cleaning, models, original, similarity, social
 from jamlens.session import build_session
 
-JOB_MODULES = (reference, cleaning, catalog, activity, social, similarity, approximate, models)
+JOB_MODULES = (original, cleaning, catalog, activity, social, similarity, approximate, models)
 
 
 def available_jobs() -> dict:
@@ -65,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(args.master, **conf)
     if args.command == "reports":
-        reference.reports_from_text(spark, args.jams, args.likes, args.followers, args.out_dir, args.n).show()
+        original.reports_from_text(spark, args.jams, args.likes, args.followers, args.out_dir, args.n).show()
         return 0
     result = jobs[args.job](spark, args.base_dir)
     if args.out:

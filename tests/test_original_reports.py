@@ -7,7 +7,7 @@ import itertools
 import pytest
 
 from jamlens.operators.rank import check_n
-from jamlens.plans import reference
+from jamlens.plans import original
 from jamlens.sources.lines import read_text_lines
 
 from .conftest import line_table, rows, write_line_tables
@@ -36,11 +36,11 @@ def fixture_dir(spark, tmp_path_factory):
 
 
 def test_dataset_summary(spark, fixture_dir):
-    assert rows(reference.dataset_summary(spark, fixture_dir)) == [(12, 10, 2, 9)]
+    assert rows(original.dataset_summary(spark, fixture_dir)) == [(12, 10, 2, 9)]
 
 
 def test_top_tracks(spark, fixture_dir):
-    assert rows(reference.top_tracks(spark, fixture_dir)) == [
+    assert rows(original.top_tracks(spark, fixture_dir)) == [
         ("alt j", "breezeblocks", 3),
         ("", "", 3),
         ("lorde", "royals", 2),
@@ -50,11 +50,11 @@ def test_top_tracks(spark, fixture_dir):
 
 
 def test_top_artists(spark, fixture_dir):
-    assert rows(reference.top_artists(spark, fixture_dir)) == [("", 4), ("lorde", 2), ("alt j", 2), ("grimes", 1)]
+    assert rows(original.top_artists(spark, fixture_dir)) == [("", 4), ("lorde", 2), ("alt j", 2), ("grimes", 1)]
 
 
 def test_top_similar_users_fills_zero_scores(spark, fixture_dir):
-    assert rows(reference.top_similar_users(spark, fixture_dir)) == [
+    assert rows(original.top_similar_users(spark, fixture_dir)) == [
         ("u1", "u2", 2),
         ("u2", "u3", 1),
         ("u4", "user id", 0),
@@ -65,7 +65,7 @@ def test_top_similar_users_fills_zero_scores(spark, fixture_dir):
 
 def _all_pairs_top(spark, fixture_dir, n):
     vectors = {}
-    for r in reference.user_track_vectors(spark, fixture_dir).collect():
+    for r in original.user_track_vectors(spark, fixture_dir).collect():
         vectors.setdefault(r.user_id, {})[(r.artist, r.title)] = r.n
     scored = []
     for a, b in itertools.combinations(sorted(vectors), 2):
@@ -77,7 +77,7 @@ def _all_pairs_top(spark, fixture_dir, n):
 
 @pytest.mark.parametrize("n", [0, 1, 3, 5, 7, 15, 40])
 def test_top_similar_users_equals_all_pairs(spark, fixture_dir, n):
-    assert rows(reference.top_similar_users(spark, fixture_dir, n)) == _all_pairs_top(spark, fixture_dir, n)
+    assert rows(original.top_similar_users(spark, fixture_dir, n)) == _all_pairs_top(spark, fixture_dir, n)
 
 
 def test_bad_n_is_rejected():
@@ -88,26 +88,26 @@ def test_bad_n_is_rejected():
 
 def test_empty_input(spark, tmp_path):
     folder = write_line_tables(spark, str(tmp_path), [], [], [])
-    assert rows(reference.dataset_summary(spark, folder)) == [(0, 0, 0, 0)]
-    assert rows(reference.top_tracks(spark, folder)) == []
-    assert rows(reference.top_similar_users(spark, folder)) == []
+    assert rows(original.dataset_summary(spark, folder)) == [(0, 0, 0, 0)]
+    assert rows(original.top_tracks(spark, folder)) == []
+    assert rows(original.top_similar_users(spark, folder)) == []
 
 
 def test_repeated_jam_id_collects_likes_per_row(spark, tmp_path):
     folder = write_line_tables(
         spark, str(tmp_path), ["j1\tu1\tA\tx", "j1\tu2\tA\ty"], ["v\tj1", "w\tj1", "v\tj1"], []
     )
-    assert rows(reference.top_artists(spark, folder)) == [("a", 6)]
+    assert rows(original.top_artists(spark, folder)) == [("a", 6)]
 
 
 def test_track_counts_sum_to_line_count(spark, fixture_dir):
-    total = sum(r.n_jams for r in reference.track_counts(spark, fixture_dir).collect())
+    total = sum(r.n_jams for r in original.track_counts(spark, fixture_dir).collect())
     assert total == len(JAMS)
 
 
 def test_write_all_reports_layout_and_round_trip(spark, fixture_dir, tmp_path):
     out = str(tmp_path / "reports")
-    got = rows(reference.write_all_reports(spark, fixture_dir, out).orderBy("report", "line_no"))
+    got = rows(original.write_all_reports(spark, fixture_dir, out).orderBy("report", "line_no"))
     jams = [line for report, _, line in got if report == "topJams.csv"]
     artists = [line for report, _, line in got if report == "topArtists.csv"]
     sims = [line for report, _, line in got if report == "topSimUsers.csv"]
@@ -124,7 +124,7 @@ def test_write_all_reports_layout_and_round_trip(spark, fixture_dir, tmp_path):
     raw = (tmp_path / "reports" / "topJams.csv").read_bytes()
     assert not raw.endswith(b"\n") and raw.count(b"\n") == 5
     # Writing again replaces the reports.
-    again = reference.write_all_reports(spark, fixture_dir, out, n=1)
+    again = original.write_all_reports(spark, fixture_dir, out, n=1)
     assert again.filter("report = 'topJams.csv'").count() == 2
 
 
@@ -153,17 +153,17 @@ def test_reports_from_text_deliveries(spark, fixture_dir, tmp_path):
     for name, lines in (("jams.tsv", JAMS), ("likes.tsv", LIKES), ("followers.tsv", FOLLOWERS)):
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     out = tmp_path / "out"
-    summary = reference.reports_from_text(
+    summary = original.reports_from_text(
         spark, str(tmp_path / "jams.tsv"), str(tmp_path / "likes.tsv"), str(tmp_path / "followers.tsv"), str(out)
     )
     assert rows(summary) == [(12, 10, 2, 9)]
     from_parquet = tmp_path / "parquet"
-    reference.write_all_reports(spark, fixture_dir, str(from_parquet))
+    original.write_all_reports(spark, fixture_dir, str(from_parquet))
     for report in ("topJams.csv", "topArtists.csv", "topSimUsers.csv"):
         assert (out / report).read_text() == (from_parquet / report).read_text()
     tables = load_text_tables(spark, str(tmp_path / "jams.tsv"), str(tmp_path / "likes.tsv"), str(tmp_path / "followers.tsv"))
     stored = write_line_tables(tables, str(tmp_path / "tables"))
-    assert rows(reference.top_tracks(spark, stored)) == rows(reference.top_tracks(spark, fixture_dir))
+    assert rows(original.top_tracks(spark, stored)) == rows(original.top_tracks(spark, fixture_dir))
 
 
 def test_read_text_lines_repairs_invalid_utf8(spark, tmp_path):
