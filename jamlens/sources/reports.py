@@ -47,7 +47,8 @@ def format_report_lines(ranking: DataFrame, order: Sequence[Column], layout: Rep
     return header.unionByName(body).select((F.col("_r") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The cluster file system holding ``path`` and the path itself, as Hadoop objects."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -55,7 +56,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace one small text file (UTF-8), creating parent folders."""
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     fs.mkdirs(hpath.getParent())
     stream = fs.create(hpath, True)
     try:

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamlens.sources.reports import _hadoop_fs
+from jamlens.sources.reports import hadoop_fs
 
 LINE_SCHEMA = "file string, line_no bigint, value string"
 
@@ -52,7 +52,7 @@ def run_available(
 
 
 def ensure_dir(spark: SparkSession, path: str) -> None:
-    fs, hpath = _hadoop_fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     fs.mkdirs(hpath)
 
 

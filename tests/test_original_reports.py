@@ -171,3 +171,14 @@ def test_read_text_lines_repairs_invalid_utf8(spark, tmp_path):
     (tmp_path / "bad.tsv").write_bytes(b"ok\tline\nbroken \xff\xfe byte\n\xc3\xa9t\xc3\xa9")
     got = rows(read_text_lines(spark, str(tmp_path / "bad.tsv")).orderBy("line_no"))
     assert got == [("bad.tsv", 1, "ok\tline"), ("bad.tsv", 2, "broken �� byte"), ("bad.tsv", 3, "été")]
+
+
+def test_rankings_write_their_reports(spark, fixture_dir, tmp_path):
+    out = tmp_path / "single"
+    original.top_tracks(spark, fixture_dir, out_dir=str(out))
+    original.top_artists(spark, fixture_dir, out_dir=str(out))
+    original.top_similar_users(spark, fixture_dir, out_dir=str(out))
+    together = tmp_path / "together"
+    original.write_all_reports(spark, fixture_dir, str(together))
+    for report in ("topJams.csv", "topArtists.csv", "topSimUsers.csv"):
+        assert (out / report).read_text() == (together / report).read_text()
