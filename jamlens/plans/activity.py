@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jamlens.operators.rank import top_n
+from jamlens.operators.skew import lookup_join
 from jamlens.plans.catalog import keyed_jams, likes_per_jam_id, month_of, sql_name_key
 from jamlens.plans.cleaning import (
     DEDUP_FOLLOWS_SQL,
@@ -94,6 +95,25 @@ def user_top_artist(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def top_liker_poster_pairs(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` (liker, poster) pairs with the most distinct likes, self-likes left out.
+
+    Shows who keeps liking whose jams. Ties go to the smaller liker id, then
+    the smaller poster id. The pair is the grouping key, so a hot jam's
+    likes spread over all of its likers.
+    """
+    t = load_line_tables(spark, base_dir)
+    jams = current_jams_of(t.jams).select("jam_id", F.col("user_id").alias("poster_id"))
+    likes = distinct_likes_of(t.likes).select(F.col("user_id").alias("liker_id"), "jam_id")
+    pairs = (
+        lookup_join(likes, jams, "jam_id")
+        .filter(F.col("liker_id") != F.col("poster_id"))
+        .groupBy("liker_id", "poster_id")
+        .agg(F.count(F.lit(1)).alias("n_likes"))
+    )
+    return top_n(pairs, [F.desc("n_likes"), F.asc("liker_id"), F.asc("poster_id")], n)
+
+
 def likes_from_followers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per poster with likes: likes received, and how many came from followers."""
     t = load_line_tables(spark, base_dir)
@@ -301,3 +321,10 @@ SELECT count(*) AS n_jams, quantile_disc(n, 0.5) AS p50, quantile_disc(n, 0.9) A
        quantile_disc(n, 0.99) AS p99, max(n) AS max_likers, avg(n) AS mean_likers
 FROM v
 """
+
+TOP_LIKER_POSTER_PAIRS_SQL = f"""
+SELECT l.user_id AS liker_id, j.user_id AS poster_id, count(*) AS n_likes
+FROM ({DEDUP_LIKES_SQL}) l JOIN ({UPSERT_JAMS_SQL}) j USING (jam_id)
+WHERE l.user_id <> j.user_id
+GROUP BY ALL ORDER BY n_likes DESC, liker_id, poster_id LIMIT 20
+"""
