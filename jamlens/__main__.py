@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("base_dir")
-    run.add_argument("--out", help="write the result here as Parquet")
+    run.add_argument("--out", help="write the result here as Parquet (must not exist yet)")
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     reports = sub.add_parser("reports", help="the three ranking reports from text files")
     for name in ("jams", "likes", "followers", "out_dir"):
@@ -69,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     result = jobs[args.job](spark, args.base_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

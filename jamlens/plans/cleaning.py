@@ -66,12 +66,15 @@ def distinct_follows_of(follower_lines: DataFrame) -> DataFrame:
 
 
 def _ingest_to(ingested_of, lines: DataFrame, out_dir: str, table: str) -> None:
-    """Write a typed table and its quarantine from one classification pass."""
+    """Write a typed table and its quarantine from one classification pass.
+
+    Existing tables are never replaced: the targets must not exist yet.
+    """
     staged = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result = ingested_of(staged)
-        result.valid.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{table}")
-        result.quarantine.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{table}_quarantine")
+        result.valid.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{table}")
+        result.quarantine.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{table}_quarantine")
     finally:
         staged.unpersist()
 
@@ -284,13 +287,14 @@ def like_facts_of(jam_lines: DataFrame, like_lines: DataFrame, follower_lines: D
 def like_facts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct likes of known jams with poster, artist key, date and follow flag.
 
-    With ``out_dir`` the fact table is written there as Parquet and read back.
+    With ``out_dir`` (which must not exist yet) the fact table is written
+    there as Parquet and read back.
     """
     t = load_line_tables(spark, base_dir)
     facts = like_facts_of(t.jams, t.likes, t.followers)
     if out_dir is None:
         return facts
-    facts.write.mode("overwrite").parquet(out_dir)
+    facts.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

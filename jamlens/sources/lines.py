@@ -79,11 +79,12 @@ def load_text_tables(
 def write_line_tables(tables: LineTables, out_dir: str) -> str:
     """Store the three inputs as Parquet line tables under ``out_dir``.
 
-    Every job that takes a base folder can then run on them.
+    Every job that takes a base folder can then run on them. Existing
+    tables are never replaced: the targets must not exist yet.
     """
     root = out_dir.rstrip("/")
     for name, df in ((JAM_LINES, tables.jams), (LIKE_LINES, tables.likes), (FOLLOWER_LINES, tables.followers)):
-        df.write.mode("overwrite").parquet(table_path(root, name))
+        df.write.mode("errorifexists").parquet(table_path(root, name))
     return root
 
 

@@ -57,7 +57,12 @@ def ensure_dir(spark: SparkSession, path: str) -> None:
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write (or rewrite) one batch's partition of a batch table."""
+    """Write (or rewrite) one batch's partition of a batch table.
+
+    Only this job's own ``batch_id=<N>`` folder is replaced: a batch that is
+    replayed after a failure overwrites the partial output of its earlier
+    attempt, which is what keeps the sink exactly-once.
+    """
     df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch_id={batch_id}")
 
 
