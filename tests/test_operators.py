@@ -183,3 +183,27 @@ def test_salted_join_equals_plain_join(spark, block_rows):
     lf = spark.createDataFrame(left, "key string, a long")
     rf = spark.createDataFrame(right, "key string, b long")
     assert sorted(rows(salted_join(lf, rf, "key", block_rows))) == sorted(rows(lf.join(rf, "key")))
+
+
+@pytest.mark.parametrize("probe_users", [1, 2, 5])
+def test_pruned_top_pairs_equal_all_pairs(spark, probe_users):
+    rnd = random.Random(probe_users)
+    # A few heavy posters over a long tail of light ones.
+    posts = [(f"h{rnd.randrange(4)}", f"t{rnd.randrange(12)}") for _ in range(120)]
+    posts += [(f"u{rnd.randrange(60)}", f"t{rnd.randrange(30)}") for _ in range(150)]
+    vectors = {}
+    for u, t in posts:
+        vectors.setdefault(u, {}).setdefault(t, 0)
+        vectors[u][t] += 1
+    df = spark.createDataFrame(
+        [(u, t, "", c) for u, ts in vectors.items() for t, c in ts.items()],
+        "user_id string, artist string, title string, n long",
+    )
+    scored = sorted(
+        ((sum(c * vectors[b].get(t, 0) for t, c in vectors[a].items()), a, b)
+         for a, b in itertools.combinations(sorted(vectors), 2)),
+        reverse=True,
+    )
+    for n in (1, 5, 12):
+        expected = [(a, b, s) for s, a, b in scored[:n]]
+        assert rows(top_similar_pairs(df, n, probe_users=probe_users)) == expected
