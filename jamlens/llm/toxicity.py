@@ -96,7 +96,7 @@ def train(texts: list[str | None], labels: list[int], epochs: int = 50, seed: in
         lengths.append(len(own))
     full = np.asarray(lengths) > 0
     if not 0 < y[full].sum() < full.sum():
-        return ToxicityModel(np.zeros(BUCKETS, np.float32), -500.0)
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), -np.inf)
     y, lengths = y[full], np.asarray(lengths)[full]
     refs = np.asarray(refs, np.int32)
     doc_start = np.concatenate([[0], np.cumsum(lengths)[:-1]])
