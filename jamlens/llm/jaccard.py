@@ -25,17 +25,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jamlens.llm.columns import cut, map_texts, read_table, slices
+from jamlens.llm.columns import cut, map_texts, read_table, slices, small
 from jamlens.llm.components import components
 
 WORDS = 5
 SIMILARITY = 80  # per cent
 ALL_PAIRS_UP_TO = 16
 PIVOTS = 8
+MARKS = 4096  # bits in the bitmap that stands for a set in a first comparison
 # A shingle is common when this share of the documents, and at least
 # COMMON_LEAST of them, contain it. The list is bounded by COMMON_MOST; it
 # decides what the index costs, never what is found.
@@ -49,31 +49,48 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+_CODES = _mix(np.arange(1, 257, dtype=np.uint64) * _A)
+_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
-_hashes = _WordHashes()
+def _word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word, A-Z in lower case, and each text's number of words.
+
+    The hash is a polynomial in the word's bytes: a difference of running sums,
+    moved back to the first power.
+    """
+    parts = [(t or "").encode("utf-8", "replace").lower() + b" " for t in texts]
+    raw = np.frombuffer(b" " + b"".join(parts), np.uint8)
+    edges = np.flatnonzero(np.diff(_BLANK[raw]))
+    begin, end = edges[::2] + 1, edges[1::2] + 1
+    n = len(raw)
+    power = np.cumprod(np.full(n, _A))
+    back = np.cumprod(np.full(n, np.uint64(pow(int(_A), -1, 1 << 64))))
+    run = np.concatenate([[np.uint64(0)], np.cumsum(_CODES[raw] * power)])
+    until = np.searchsorted(begin, np.cumsum([len(p) for p in parts]), side="right")
+    return _mix((run[end] - run[begin]) * back[begin]), np.diff(until, prepend=0)
 
 
 def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of every text's distinct shingles, text after text, and
     the size of each set. Fewer than five words make one shingle."""
-    words = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
-    sets = []
-    for own in words:
-        n = len(own)
-        w = np.fromiter(map(_hashes.__getitem__, own), np.uint64, n)
-        size = min(WORDS, n)
-        code = w[: n - size + 1] * np.uint64(size) if n else w
+    if not texts:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    words, counts = _word_hashes(texts)
+
+    def joined(words: np.ndarray, size: int) -> np.ndarray:
+        n = max(0, len(words) - size + 1)
+        code = words[:n] * np.uint64(size)
         for k in range(1, size):
-            code = code * _A + w[k : n - size + 1 + k]
-        sets.append(np.unique(_mix(code)))
-    return np.concatenate([np.zeros(0, np.uint64), *sets]), np.fromiter(map(len, sets), np.int64, len(sets))
+            code = code * _A + words[k : n + k]
+        return _mix(code)
+
+    every, sets, at = joined(words, WORDS), [], 0
+    for n in counts.tolist():
+        own = np.sort(every[at : at + n - WORDS + 1] if n >= WORDS else joined(words[at : at + n], n) if n else words[:0])
+        sets.append(own[np.diff(own, prepend=~own[:1]) != 0])
+        at += n
+    return np.concatenate(sets), np.fromiter(map(len, sets), np.int64, len(sets))
 
 
 def _bands() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -245,15 +262,35 @@ def _candidates(keys: DataFrame) -> DataFrame:
     return keys.mapInArrow(run, "a bigint, b bigint, wide boolean")
 
 
+def _marks(shingles: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """Per set a bitmap with one bit for each shingle's hash."""
+    place = np.repeat(np.arange(len(sizes)), sizes) * MARKS + (shingles % np.uint64(MARKS)).astype(np.int64)
+    bits = np.zeros(len(sizes) * MARKS, bool)
+    bits[place] = True
+    return list(np.packbits(bits).view(np.int64).reshape(len(sizes), -1))
+
+
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact intersection sizes: ``linked`` and the Jaccard distance."""
-    left, right = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
-    both = F.size(F.array_intersect("sa", "sb"))
-    return (
-        pairs.join(left, "a").join(right, "b")
-        .select("a", "b", both.alias("both"), (F.size("sa") + F.size("sb") - both).alias("either"))
+    """``(a, b, linked, distance)``, compared exactly.
+
+    Two bitmaps differ in no more bits than their sets differ in shingles, so
+    most pairs are ruled out without their sets; these have no ``distance``.
+    """
+    def side(x: str, *columns: str) -> DataFrame:
+        return sets.select(F.col("doc_id").alias(x), *[F.col(c).alias(c + x) for c in columns])
+
+    apart = F.aggregate(F.zip_with("marksa", "marksb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    rough = cut(
+        pairs.join(side("a", "marks", "n"), "a").join(side("b", "marks", "n"), "b")
+        .select("a", "b", (apart * (100 + SIMILARITY) <= (F.col("na") + F.col("nb")) * (100 - SIMILARITY)).alias("near"))
+    )
+    both = F.size(F.array_intersect("shinglesa", "shinglesb"))
+    exact = (
+        rough.filter("near").join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
+        .select("a", "b", both.alias("both"), (F.size("shinglesa") + F.size("shinglesb") - both).alias("either"))
         .select("a", "b", (F.col("both") * 100 >= F.col("either") * SIMILARITY).alias("linked"), (1 - F.col("both") / F.col("either")).alias("distance"))
     )
+    return exact.unionByName(rough.filter("not near").select("a", "b", F.lit(False).alias("linked"), F.lit(None).cast("double").alias("distance")))
 
 
 def similar_components(docs: DataFrame) -> DataFrame:
@@ -286,19 +323,20 @@ def similar_components(docs: DataFrame) -> DataFrame:
     # Identical sets count once from here on, as the smallest of their ids.
     first = sizes.filter("n_shingles > 0").groupBy("print", "n_shingles").agg(F.min("doc_id").alias("first"))
     named = cut(sizes.select("doc_id", "n_shingles", "print").join(first, ["print", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")))
-    a, b = (named.select(F.col("doc_id").alias(x), F.col("first").alias(f"f{x}")) for x in "ab")
+    a, b = (named.select(F.col("doc_id").alias(x), F.col("first").alias(f"f{x}"), F.col("n_shingles").alias(f"n{x}")) for x in "ab")
+    close = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * SIMILARITY
     pairs = cut(
-        found.join(a, "a").join(b, "b").filter("fa != fb")
+        found.join(a, "a").join(b, "b").filter(F.col("fa") != F.col("fb")).filter(close | F.col("wide"))
         .groupBy(F.least("fa", "fb").alias("a"), F.greatest("fa", "fb").alias("b"))
         .agg(F.max(F.when(F.col("wide"), F.col("fa"))).alias("star"))
     )
-    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    members = small(cut(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
 
     def collect_sets(ids: list, texts: list) -> dict:
         shingles, n = shingle_sets(texts)
-        return {"doc_id": ids, "shingles": np.split(shingles.view(np.int64), np.cumsum(n)[:-1]) if ids else []}
+        return {"doc_id": ids, "n": n, "marks": _marks(shingles, n), "shingles": np.split(shingles.view(np.int64), np.cumsum(n)[:-1])}
 
-    sets = cut(map_texts(docs.join(members, "doc_id", "left_semi"), collect_sets, "doc_id bigint, shingles array<bigint>").dropDuplicates(["doc_id"]))
+    sets = cut(map_texts(docs.join(members, "doc_id", "left_semi"), collect_sets, "doc_id bigint, n bigint, marks array<bigint>, shingles array<bigint>"))
     known = cut(_distances(pairs.select("a", "b"), sets))
     links = known.filter("linked").select("a", "b")
 
@@ -335,7 +373,7 @@ def _finish_stars(star: DataFrame, known: DataFrame, links: DataFrame, label: Da
         left = left.select("star", F.col("doc_id").alias("x"), F.col("component").alias("cx"), F.col("distance").alias("dx"))
         pairs = (
             placed.join(left, "star")
-            .filter((F.col("component") != F.col("cx")) & (F.abs(F.col("distance") - F.col("dx")) <= 1 - SIMILARITY / 100 + 1e-9))
+            .filter((F.col("component") != F.col("cx")) & F.coalesce(F.abs(F.col("distance") - F.col("dx")) <= 1 - SIMILARITY / 100 + 1e-9, F.lit(True)))
             .select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).distinct()
             .join(known.select("a", "b"), ["a", "b"], "left_anti")
         )
@@ -348,7 +386,7 @@ def _finish_stars(star: DataFrame, known: DataFrame, links: DataFrame, label: Da
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with only the first document (smallest id) of each component."""
-    gone = similar_components(docs).filter("component_id != doc_id").select("doc_id")
+    gone = small(cut(similar_components(docs).filter("component_id != doc_id").select("doc_id").distinct()))
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
