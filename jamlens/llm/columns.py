@@ -37,7 +37,7 @@ def map_texts(df: DataFrame, fn: Callable[[list, list], dict], schema: str, key:
     return df.select(key, text).mapInArrow(run, target)
 
 
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 500_000
 
 
 def slices(batch: pa.RecordBatch, text_column: int) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ Jaccard distance rules a link out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -53,6 +54,12 @@ _CODES = _mix(np.arange(1, 257, dtype=np.uint64) * _A)
 _BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
+@lru_cache(maxsize=2)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash's base, and of its inverse."""
+    return np.cumprod(np.full(n, _A)), np.cumprod(np.full(n, np.uint64(pow(int(_A), -1, 1 << 64))))
+
+
 def _word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word, A-Z in lower case, and each text's number of words.
 
@@ -63,10 +70,8 @@ def _word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(b" " + b"".join(parts), np.uint8)
     edges = np.flatnonzero(np.diff(_BLANK[raw]))
     begin, end = edges[::2] + 1, edges[1::2] + 1
-    n = len(raw)
-    power = np.cumprod(np.full(n, _A))
-    back = np.cumprod(np.full(n, np.uint64(pow(int(_A), -1, 1 << 64))))
-    run = np.concatenate([[np.uint64(0)], np.cumsum(_CODES[raw] * power)])
+    power, back = _powers(1 << len(raw).bit_length())
+    run = np.concatenate([[np.uint64(0)], np.cumsum(_CODES[raw] * power[: len(raw)])])
     until = np.searchsorted(begin, np.cumsum([len(p) for p in parts]), side="right")
     return _mix((run[end] - run[begin]) * back[begin]), np.diff(until, prepend=0)
 
