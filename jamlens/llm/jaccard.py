@@ -37,10 +37,10 @@ SIMILARITY = 80  # per cent
 ALL_PAIRS_UP_TO = 16
 PIVOTS = 8
 MARKS = 4096  # bits in the bitmap that stands for a set in a first comparison
-# A shingle is common when this share of the documents, and at least
-# COMMON_LEAST of them, contain it. The list is bounded by COMMON_MOST; it
-# decides what the index costs, never what is found.
-COMMON_SHARE, COMMON_LEAST, COMMON_MOST = 1 / 2000, 50, 1 << 19
+# A shingle is common when at least COMMON_LEAST documents contain it. The list
+# of them is bounded by COMMON_MOST, the most common first; it decides what the
+# index costs, never what is found.
+COMMON_LEAST, COMMON_MOST = 10, 1 << 20
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F))
 
 
@@ -126,45 +126,57 @@ def _segment_keys(shingles, owner, band, segments, level) -> tuple[np.ndarray, n
     return _mix(total + tag), owner[at]
 
 
-def index_keys(shingles: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index keys of every set and the set that each belongs to.
+def index_keys(shingles: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index keys of every set, the set that each belongs to, and whether the
+    set only stands at the key's rim: two such sets need not be compared there.
 
     A set is indexed in its own band and, where a partner may be larger than
-    that band allows, in the next one.
+    that band allows, in the next one. Within a band, sets that differ in at
+    most ``H`` shingles meet as follows. If either fills more than ``H``
+    segments with rare shingles, in one of these. Otherwise, if they have more
+    than ``H`` rare shingles together, in a single one of them. Otherwise one
+    has at most ``H / 2``, and they meet in a segment of all their shingles.
     """
     owner = np.repeat(np.arange(len(sizes)), sizes)
     rare = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles if len(common) else np.ones(len(shingles), bool)
+    n_rare = np.bincount(owner[rare], minlength=len(sizes))
     own = np.searchsorted(TOPS, sizes)
-    largest_partner = sizes * 100 // SIMILARITY
-    keys, owners = [], []
-    for band, wanted in ((own, sizes > 3), (own + 1, largest_partner > TOPS[own])):
-        wide = wanted & (band >= 2)
-        segments, differ = SEGMENTS[band], DIFFER[band]
-        # Level 0: rare shingles. Level 1, for sets that fill too few segments
-        # so: all shingles. Level 2, if even that fills too few: empty ones too.
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def add(keys: np.ndarray, owners: np.ndarray, rim: np.ndarray | None = None) -> None:
+        found.append((keys, owners, np.zeros(len(keys), bool) if rim is None else rim[owners]))
+
+    for band, wanted in ((own, sizes > 3), (own + 1, sizes * 100 // SIMILARITY > TOPS[own])):
+        wide, segments, differ = wanted & (band >= 2), SEGMENTS[band], DIFFER[band]
+        filled = lambda owners: np.bincount(owners, minlength=len(sizes))
         use = wide[owner] & rare
-        k, o = _segment_keys(shingles[use], owner[use], band, segments, 0)
-        keys.append(k), owners.append(o)
-        poor = wide & (np.bincount(o, minlength=len(sizes)) <= differ)
+        keys, owners = _segment_keys(shingles[use], owner[use], band, segments, 0)
+        add(keys, owners)
+        poor = wide & (filled(owners) <= differ)
+        use = poor[owner] & rare
+        add(_mix(shingles[use] + band[owner[use]].astype(np.uint64) * _B), owner[use])
+        poor &= n_rare <= differ
+        rim = n_rare > differ // 2
         use = poor[owner]
-        k, o = _segment_keys(shingles[use], owner[use], band, segments, 1)
-        keys.append(k), owners.append(o)
-        for i in np.flatnonzero(poor & (np.bincount(o, minlength=len(sizes)) <= differ)):
-            s = shingles[owner == i]
+        keys, owners = _segment_keys(shingles[use], owner[use], band, segments, 1)
+        add(keys, owners, rim)
+        # A set that fills too few segments even so is indexed by the empty ones too.
+        for i in np.flatnonzero(poor & (filled(owners) <= differ)):
+            own_shingles = shingles[owner == i]
             total = np.zeros(segments[i], np.uint64)
-            np.add.at(total, ((s * _A) >> np.uint64(20)).astype(np.int64) % segments[i], _mix(s))
+            np.add.at(total, ((own_shingles * _A) >> np.uint64(20)).astype(np.int64) % segments[i], _mix(own_shingles))
             tag = np.uint64(band[i] * 4 + 2) * _C + np.arange(segments[i], dtype=np.uint64) * _B
-            keys.append(_mix(total + tag)), owners.append(np.full(segments[i], i))
+            add(_mix(total + tag), np.full(segments[i], i), rim)
         # Tiny sets differ in one shingle at most: the whole set and its deletions.
         use = (wanted & (band == 1))[owner]
         if use.any():
-            s, o = _mix(shingles[use]), owner[use]
+            each, owners = _mix(shingles[use]), owner[use]
             total = np.zeros(len(sizes), np.uint64)
-            np.add.at(total, o, s)
-            whole = np.unique(o)
-            keys += [_mix(total[whole] + _C), _mix(total[o] - s + _C)]
-            owners += [whole, o]
-    return np.concatenate(keys), np.concatenate(owners)
+            np.add.at(total, owners, each)
+            whole = np.unique(owners)
+            add(_mix(total[whole] + _C), whole)
+            add(_mix(total[owners] - each + _C), owners)
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _outline(docs: DataFrame) -> DataFrame:
@@ -177,7 +189,7 @@ def _outline(docs: DataFrame) -> DataFrame:
 
         def repeated() -> pa.RecordBatch:
             value, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
-            value, count = value[count > 3], count[count > 3]
+            value, count = value[count > 1], count[count > 1]
             none = pa.nulls(len(value), pa.int64())
             return pa.RecordBatch.from_arrays([none, none, none, pa.array(value.view(np.int64)), pa.array(count.astype(np.int64))], names)
 
@@ -202,69 +214,67 @@ def _outline(docs: DataFrame) -> DataFrame:
 
 
 def _candidates(keys: DataFrame) -> DataFrame:
-    """Pairs ``(a, b, wide)`` that share a key, from rows sorted by key.
+    """Pairs ``(a, b, wide, rim)`` that share a key, from rows sorted by key.
 
     A bucket of up to ``ALL_PAIRS_UP_TO`` members gives all its pairs; a wider
-    one pairs each member with its smallest (``wide``). Buckets stream through
+    one pairs each member with its first (``wide``), unless all are at the rim;
+    ``rim`` tells whether ``b`` is. Buckets stream through
     the task, and pairs that many keys repeat leave it once per block.
     """
 
+    names = ["a", "b", "wide", "rim"]
+
+    def pairs(rows: pd.DataFrame, star: tuple[int, bool] | None) -> Iterator[pd.DataFrame]:
+        key, doc, rim = (rows[c].to_numpy() for c in ("key", "doc_id", "rim"))
+        start = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+        size = np.diff(start, append=len(key))
+        n, first, idle = np.repeat(size, size), np.repeat(doc[start], size), np.repeat(rim[start], size)
+        wide = n > ALL_PAIRS_UP_TO
+        if star is not None:  # the first bucket began in an earlier batch
+            wide[: size[0]], first[: size[0]], idle[: size[0]] = True, *star
+        at = np.flatnonzero(wide & ~idle & (doc != first))
+        yield pd.DataFrame({"a": first[at], "b": doc[at], "wide": True, "rim": rim[at]})
+        some = np.flatnonzero(~wide & ~idle & (n > 1))
+        key, doc, rim = key[some], doc[some], rim[some]
+        for k in range(1, ALL_PAIRS_UP_TO):
+            same = np.flatnonzero((key[k:] == key[:-k]) & (doc[k:] != doc[:-k]) & ~rim[:-k])
+            yield pd.DataFrame({"a": doc[same], "b": doc[same + k], "wide": False, "rim": False})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_held = [], 0
-        key, doc, open_key, star = np.zeros(0, np.int64), np.zeros(0, np.int64), None, None
-
-        def pairs(key, doc, star):
-            start = np.flatnonzero(np.diff(key, prepend=key[0] - 1))
-            size = np.diff(start, append=len(key))
-            n, first = np.repeat(size, size), np.repeat(doc[start], size)
-            wide = n > ALL_PAIRS_UP_TO
-            if star is not None:  # the first bucket began in an earlier batch
-                wide[: size[0]], first[: size[0]] = True, star
-            at = np.flatnonzero(wide & (doc != first))
-            yield first[at], doc[at], True
-            some = np.flatnonzero(~wide & (n > 1))
-            key, doc = key[some], doc[some]
-            for k in range(1, ALL_PAIRS_UP_TO):
-                same = np.flatnonzero((key[k:] == key[:-k]) & (doc[k:] != doc[:-k]))
-                yield doc[same], doc[same + k], False
-
-        def distinct() -> pd.DataFrame:
-            return pd.concat([pd.DataFrame({"a": a, "b": b, "wide": w}) for a, b, w in held]).drop_duplicates()
-
-        def add(key, doc, star):
-            nonlocal held, n_held
-            if len(key):
-                found = [x for x in pairs(key, doc, star) if len(x[0])]
-                held += found
-                n_held += sum(len(x[0]) for x in found)
-                if n_held > 2_000_000:
-                    once = distinct()
-                    held = [(once["a"].to_numpy(), once["b"].to_numpy(), once["wide"].to_numpy())]
-                    n_held = len(once)
+        held: list[pd.DataFrame] = []
+        rows, open_key, star = None, None, None
+
+        def add(rows: pd.DataFrame) -> None:
+            nonlocal held
+            if len(rows):
+                held += [found for found in pairs(rows, star) if len(found)]
+                if sum(map(len, held)) > 1_000_000:
+                    held = [pd.concat(held).drop_duplicates()]
 
         for batch in batches:
             if not batch.num_rows:
                 continue
-            key = np.concatenate([key, batch.column(0).to_numpy()])
-            doc = np.concatenate([doc, batch.column(1).to_numpy()])
+            rows = batch.to_pandas() if rows is None else pd.concat([rows, batch.to_pandas()])
+            key = rows["key"].to_numpy()
             if key[0] != open_key:
                 star = None
             last = int(np.searchsorted(key, key[-1]))
             if last:
-                add(key[:last], doc[:last], star)
-                key, doc, star = key[last:], doc[last:], None
-            if len(key) > ALL_PAIRS_UP_TO:  # wide already: its smallest member stands for what came so far
-                open_key, star = key[0], doc[0] if star is None else star
-                add(key, doc, star)
-                key, doc = key[:0], doc[:0]
-            if n_held > 1_000_000:
-                yield pa.RecordBatch.from_pandas(distinct(), preserve_index=False)
-                held, n_held = [], 0
-        add(key, doc, star)
+                add(rows[:last])
+                rows, star = rows[last:], None
+            if len(rows) > ALL_PAIRS_UP_TO:  # wide already: its first member stands for what came so far
+                open_key, star = rows["key"].iloc[0], star or (rows["doc_id"].iloc[0], rows["rim"].iloc[0])
+                add(rows)
+                rows = rows[:0]
+            if sum(map(len, held)) > 500_000:
+                yield pa.RecordBatch.from_pandas(pd.concat(held).drop_duplicates()[names], preserve_index=False)
+                held = []
+        if rows is not None:
+            add(rows)
         if held:
-            yield pa.RecordBatch.from_pandas(distinct(), preserve_index=False)
+            yield pa.RecordBatch.from_pandas(pd.concat(held).drop_duplicates()[names], preserve_index=False)
 
-    return keys.mapInArrow(run, "a bigint, b bigint, wide boolean")
+    return keys.mapInArrow(run, "a bigint, b bigint, wide boolean, rim boolean")
 
 
 def _marks(shingles: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
@@ -279,7 +289,8 @@ def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``(a, b, linked, distance)``, compared exactly.
 
     Two bitmaps differ in no more bits than their sets differ in shingles, so
-    most pairs are ruled out without their sets; these have no ``distance``.
+    most pairs are ruled out without their sets; ``distance`` is then the
+    least it can be.
     """
     def side(x: str, *columns: str) -> DataFrame:
         return sets.select(F.col("doc_id").alias(x), *[F.col(c).alias(c + x) for c in columns])
@@ -287,7 +298,7 @@ def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     apart = F.aggregate(F.zip_with("marksa", "marksb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
     rough = cut(
         pairs.join(side("a", "marks", "n"), "a").join(side("b", "marks", "n"), "b")
-        .select("a", "b", (apart * (100 + SIMILARITY) <= (F.col("na") + F.col("nb")) * (100 - SIMILARITY)).alias("near"))
+        .select("a", "b", (apart * (100 + SIMILARITY) <= (F.col("na") + F.col("nb")) * (100 - SIMILARITY)).alias("near"), (2 * apart / (F.col("na") + F.col("nb") + apart)).alias("distance"))
     )
     both = F.size(F.array_intersect("shinglesa", "shinglesb"))
     exact = (
@@ -295,7 +306,7 @@ def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         .select("a", "b", both.alias("both"), (F.size("shinglesa") + F.size("shinglesb") - both).alias("either"))
         .select("a", "b", (F.col("both") * 100 >= F.col("either") * SIMILARITY).alias("linked"), (1 - F.col("both") / F.col("either")).alias("distance"))
     )
-    return exact.unionByName(rough.filter("not near").select("a", "b", F.lit(False).alias("linked"), F.lit(None).cast("double").alias("distance")))
+    return exact.unionByName(rough.filter("not near").select("a", "b", F.lit(False).alias("linked"), "distance"))
 
 
 def similar_components(docs: DataFrame) -> DataFrame:
@@ -311,19 +322,18 @@ def similar_components(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     outline = cut(_outline(docs))
     sizes = outline.filter("shingle is null")
-    least = max(COMMON_LEAST, int(sizes.count() * COMMON_SHARE))
     common = (
         outline.filter("shingle is not null").groupBy("shingle").agg(F.sum("copies").alias("n"))
-        .filter(F.col("n") >= least).orderBy(F.desc("n"), "shingle").limit(COMMON_MOST).select("shingle").toPandas()
+        .filter(F.col("n") >= COMMON_LEAST).orderBy(F.desc("n"), "shingle").limit(COMMON_MOST).select("shingle").toPandas()
     )
     shared = spark.sparkContext.broadcast(np.sort(common["shingle"].to_numpy(np.int64).view(np.uint64)))
 
     def index(ids: list, texts: list) -> dict:
-        keys, owners = index_keys(*shingle_sets(texts), shared.value)
-        return {"key": keys.view(np.int64), "doc_id": np.asarray(ids, np.int64)[owners]}
+        keys, owners, rim = index_keys(*shingle_sets(texts), shared.value)
+        return {"key": keys.view(np.int64), "rim": rim, "doc_id": np.asarray(ids, np.int64)[owners]}
 
-    keys = map_texts(docs.filter("doc_id is not null"), index, "key bigint, doc_id bigint")
-    found = cut(_candidates(keys.repartition("key").sortWithinPartitions("key", "doc_id")).distinct())
+    keys = map_texts(docs.filter("doc_id is not null"), index, "key bigint, rim boolean, doc_id bigint")
+    found = cut(_candidates(keys.repartition("key").sortWithinPartitions("key", "rim", "doc_id")).distinct())
 
     # Identical sets count once from here on, as the smallest of their ids.
     first = sizes.filter("n_shingles > 0").groupBy("print", "n_shingles").agg(F.min("doc_id").alias("first"))
@@ -333,7 +343,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
     pairs = cut(
         found.join(a, "a").join(b, "b").filter(F.col("fa") != F.col("fb")).filter(close | F.col("wide"))
         .groupBy(F.least("fa", "fb").alias("a"), F.greatest("fa", "fb").alias("b"))
-        .agg(F.max(F.when(F.col("wide"), F.col("fa"))).alias("star"))
+        .agg(F.max(F.when(F.col("wide"), F.col("fa"))).alias("star"), F.min(F.when(F.col("wide"), F.col("rim"))).alias("rim"))
     )
     members = small(cut(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
 
@@ -346,7 +356,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
     links = known.filter("linked").select("a", "b")
 
     # Members of wide buckets, by the pivot that all of them were paired with.
-    star = cut(pairs.filter("star is not null").select("star", F.when(F.col("star") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("doc_id")))
+    star = cut(pairs.filter("star is not null").select("star", F.when(F.col("star") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("doc_id"), "rim"))
     label = components(links)
     if not star.isEmpty():
         links, label = _finish_stars(star, known, links, label, sets)
@@ -361,7 +371,7 @@ def _finish_stars(star: DataFrame, known: DataFrame, links: DataFrame, label: Da
     to_pivot = known.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distance")
     star = cut(
         star.withColumns({"a": F.least("star", "doc_id"), "b": F.greatest("star", "doc_id")})
-        .join(to_pivot, ["a", "b"]).select("star", "doc_id", "distance")
+        .join(to_pivot, ["a", "b"]).select("star", "doc_id", "rim", "distance")
     )
 
     def apart(label: DataFrame) -> DataFrame:
@@ -370,15 +380,17 @@ def _finish_stars(star: DataFrame, known: DataFrame, links: DataFrame, label: Da
         main = placed.groupBy("star", "component").agg(F.count("*").alias("n")).groupBy("star").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
         return placed.join(main, "star").withColumn("out", F.col("component") != F.col("main"))
 
+    # Distances up to the limit are exact, larger ones may be least values.
+    limit = 1 - SIMILARITY / 100 + 1e-9
     for last in (False, True):
         placed = cut(apart(label))
         left = placed.filter("out")
         if not last:  # a few more pivots join most of what belongs together
             left = left.withColumn("r", F.row_number().over(Window.partitionBy("star").orderBy(F.xxhash64("doc_id"), "doc_id"))).filter(F.col("r") <= PIVOTS)
-        left = left.select("star", F.col("doc_id").alias("x"), F.col("component").alias("cx"), F.col("distance").alias("dx"))
+        left = left.select("star", F.col("doc_id").alias("x"), F.col("component").alias("cx"), F.col("distance").alias("dx"), F.col("rim").alias("rx"))
         pairs = (
             placed.join(left, "star")
-            .filter((F.col("component") != F.col("cx")) & F.coalesce(F.abs(F.col("distance") - F.col("dx")) <= 1 - SIMILARITY / 100 + 1e-9, F.lit(True)))
+            .filter((F.col("component") != F.col("cx")) & ~(F.col("rim") & F.col("rx")) & ((F.greatest("distance", "dx") - F.least("distance", "dx") <= limit) | (F.least("distance", "dx") > limit)))
             .select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).distinct()
             .join(known.select("a", "b"), ["a", "b"], "left_anti")
         )

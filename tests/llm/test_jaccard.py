@@ -53,7 +53,7 @@ def made_up_corpus(seed):
         base = text(n)
         texts += [base, base, [w.upper() for w in base], edited(rng, base, 1), base[:-1], base + text(1)]
     texts += [edited(rng, group, rng.randrange(8)) for _ in range(60)]
-    texts += [text(rng.randrange(3, 60)) + passage for _ in range(60)]
+    texts += [text(rng.randrange(1, 60)) + passage for _ in range(90)]
     chain = text(150)
     for _ in range(10):
         chain = edited(rng, chain, 2)
@@ -64,8 +64,7 @@ def made_up_corpus(seed):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_components_equal_those_of_all_pairs(spark, monkeypatch, seed):
-    monkeypatch.setattr(jaccard, "COMMON_LEAST", 20)
+def test_components_equal_those_of_all_pairs(spark, seed):
     rows = made_up_corpus(seed)
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, component_id string").repartition(3)
     got = sorted(map(tuple, jaccard.similar_components(docs).collect()))
