@@ -36,7 +36,6 @@ WORDS = 5
 SIMILARITY = 80  # per cent
 ALL_PAIRS_UP_TO = 16
 PIVOTS = 8
-MARKS = 4096  # bits in the bitmap that stands for a set in a first comparison
 # A shingle is common when at least COMMON_LEAST documents contain it. The list
 # of them is bounded by COMMON_MOST, the most common first; it decides what the
 # index costs, never what is found.
@@ -100,13 +99,14 @@ def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 def _bands() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Largest set size of each band, the shingles a pair may differ in, and
-    the segments that keep more than that many filled for nearly every set."""
+    the segments that keep more than that many filled for nearly every set.
+    More segments would hold single shingles, which unrelated texts share."""
     tops = [3, 7]
     while tops[-1] < 1 << 40:
-        tops.append(int(tops[-1] * 1.5) + 1)
+        tops.append(tops[-1] * 100 // SIMILARITY + 1)
     top = np.asarray(tops)
     differ = 2 * top * (100 - SIMILARITY) // (100 + SIMILARITY)
-    return top, differ, np.where(top <= 7, 1, top * 34 // 100 + 48)
+    return top, differ, np.where(top <= 7, 1, (0.265 * top + np.sqrt(top)).astype(np.int64) + 8)
 
 
 TOPS, DIFFER, SEGMENTS = _bands()
@@ -278,11 +278,15 @@ def _candidates(keys: DataFrame) -> DataFrame:
 
 
 def _marks(shingles: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-    """Per set a bitmap with one bit for each shingle's hash."""
-    place = np.repeat(np.arange(len(sizes)), sizes) * MARKS + (shingles % np.uint64(MARKS)).astype(np.int64)
-    bits = np.zeros(len(sizes) * MARKS, bool)
-    bits[place] = True
-    return list(np.packbits(bits).view(np.int64).reshape(len(sizes), -1))
+    """Per set a bitmap with one bit for each shingle's hash, as wide as the
+    power of two from the set's size on, 64 at least."""
+    marks, at = [], 0
+    for n in sizes.tolist():
+        bits = np.zeros(max(64, 1 << (n - 1).bit_length()), bool)
+        bits[(shingles[at : at + n] % np.uint64(len(bits))).astype(np.int64)] = True
+        marks.append(np.packbits(bits).view(np.int64))
+        at += n
+    return marks
 
 
 def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -295,7 +299,16 @@ def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def side(x: str, *columns: str) -> DataFrame:
         return sets.select(F.col("doc_id").alias(x), *[F.col(c).alias(c + x) for c in columns])
 
-    apart = F.aggregate(F.zip_with("marksa", "marksb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    def folded(own: str, other: str) -> F.Column:
+        """The bitmap at the other's width, if that is half its own."""
+        half = F.floor(F.size(own) / 2).cast("int")
+        halves = F.zip_with(F.slice(own, F.lit(1), half), F.slice(own, half + 1, half), lambda x, y: x.bitwiseOR(y))
+        return F.when(F.size(own) > F.size(other), halves).otherwise(F.col(own))
+
+    differing = F.zip_with(folded("marksa", "marksb"), folded("marksb", "marksa"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    smaller, larger = F.least("na", "nb"), F.greatest("na", "nb")
+    # Sets of too different sizes differ in their surplus at least.
+    apart = F.when(smaller * 100 < larger * SIMILARITY, larger - smaller).otherwise(F.aggregate(differing, F.lit(0), lambda n, x: n + x).cast("bigint"))
     rough = cut(
         pairs.join(side("a", "marks", "n"), "a").join(side("b", "marks", "n"), "b")
         .select("a", "b", (apart * (100 + SIMILARITY) <= (F.col("na") + F.col("nb")) * (100 - SIMILARITY)).alias("near"), (2 * apart / (F.col("na") + F.col("nb") + apart)).alias("distance"))

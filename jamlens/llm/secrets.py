@@ -88,8 +88,9 @@ def labelled_samples(words: list[str], n: int = 20_000, seed: int = 11) -> list[
 def fit_randomness(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> RandomnessModel:
     """Train on generated random strings and on identifiers made of the words
     of at most ``sample_docs`` documents, chosen by a hash of their ids."""
+    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
     words = (
-        docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         .select(F.explode(F.split("text", "[^A-Za-z]+")).alias("word")).filter("length(word) between 2 and 30")
         .distinct().orderBy(F.xxhash64("word")).limit(50_000).toPandas()
     )
