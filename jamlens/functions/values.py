@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from jamlens.functions.text import _col
 
 # A site id: 32 lower-case hexadecimal characters.
-HEX_ID_PATTERN = r"^[0-9a-f]{32}$"
+HEX_ID_PATTERN = r"^[0-9a-f]{32}\z"
 # A calendar date, optionally followed by a time of day.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 # Host of an http(s) link: the text after the scheme up to / : ? # or the end.
 LINK_HOST_PATTERN = r"(?i)^https?://([^/:?#]*)"
 

@@ -15,7 +15,7 @@ HLL_LG_K = 14
 
 def distinct_estimate(c: str | Column) -> Column:
     """Aggregate: estimated number of distinct values of a column."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K)).cast("double")
 
 
 def _misra_gries(batches: Iterator[pd.DataFrame], keys: list[str], capacity: int) -> Iterator[pd.DataFrame]:

@@ -30,6 +30,8 @@ def read_deliveries(spark: SparkSession, landing_dir: str, files_per_batch: int
     return (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        # A late delivery may carry an old file time: never skip it for its age.
+        .option("maxFileAge", "36500d")
         .parquet(landing_dir)
     )
 

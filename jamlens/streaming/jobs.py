@@ -127,9 +127,9 @@ def stream_trending_artists(
             F.col("artist_key") != ""
         )
         windows = keyed.select(
-            F.window(F.col("creation_date").cast("timestamp"), "7 days", "1 day").alias("w"), "artist_key"
+            F.explode(F.sequence(F.date_sub("creation_date", 6), "creation_date")).alias("window_start"), "artist_key"
         )
-        counts = windows.groupBy(F.to_date("w.start").alias("window_start"), "artist_key").agg(
+        counts = windows.groupBy("window_start", "artist_key").agg(
             F.count(F.lit(1)).alias("n_jams")
         )
         write_batch(counts, parts_dir, batch_id)
