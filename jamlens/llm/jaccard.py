@@ -9,8 +9,10 @@ the candidates, which are verified exactly.
 
 Cost decides what is indexed. Shingles that very many documents contain (a
 common line or passage) are first left out of the universe; only documents
-that have too little else are also indexed by all their shingles. Sets of 4 to
-7 shingles are indexed whole plus their one-deletion neighbourhood instead.
+that have too little else are also indexed by all their shingles. A set with
+more than ``H`` segments of two shingles or more leaves out those of one, which
+unrelated texts share most often, and so on for larger ones. Sets of 4 to 7
+shingles are indexed whole plus their one-deletion neighbourhood instead.
 
 Large buckets are never expanded into all pairs. Their members are compared
 with a few pivots, and members that are still in different components
@@ -97,25 +99,24 @@ def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets), np.fromiter(map(len, sets), np.int64, len(sets))
 
 
-def _bands() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Largest set size of each band, the shingles a pair may differ in, and
-    the segments that keep more than that many filled for nearly every set.
-    More segments would hold single shingles, which unrelated texts share."""
+def _bands() -> tuple[np.ndarray, np.ndarray]:
+    """Largest set size of each band, and its number of segments: for nearly
+    every set, more of them hold two shingles or more than a pair may differ in."""
     tops = [3, 7]
     while tops[-1] < 1 << 40:
         tops.append(tops[-1] * 100 // SIMILARITY + 1)
     top = np.asarray(tops)
-    differ = 2 * top * (100 - SIMILARITY) // (100 + SIMILARITY)
-    return top, differ, np.where(top <= 7, 1, (0.265 * top + np.sqrt(top)).astype(np.int64) + 8)
+    return top, np.where(top <= 7, 1, (0.265 * top + np.sqrt(top)).astype(np.int64) + 8)
 
 
-TOPS, DIFFER, SEGMENTS = _bands()
+TOPS, SEGMENTS = _bands()
 
 
-def _segment_keys(shingles, owner, band, segments, level) -> tuple[np.ndarray, np.ndarray]:
-    """One key per filled segment and set: a hash of its shingles."""
+def _segment_keys(shingles, owner, band, segments, level) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One key per filled segment and set, a hash of its shingles, with the
+    set and the number of shingles."""
     if not len(shingles):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     slot = ((shingles * _A) >> np.uint64(20)).astype(np.int64) % segments[owner]
     place = owner * (int(segments.max()) + 1) + slot
     order = np.argsort(place)
@@ -123,7 +124,18 @@ def _segment_keys(shingles, owner, band, segments, level) -> tuple[np.ndarray, n
     total = np.add.reduceat(_mix(shingles)[order], first)
     at = order[first]
     tag = (band[owner[at]] * 4 + level).astype(np.uint64) * _C + slot[at].astype(np.uint64) * _B
-    return _mix(total + tag), owner[at]
+    return _mix(total + tag), owner[at], np.diff(first, append=len(order))
+
+
+def _fullest(owners: np.ndarray, held: np.ndarray, differ: np.ndarray) -> np.ndarray:
+    """Which segments to index: per set those with at least as many shingles as
+    still leaves more than ``differ`` of them. Of two similar sets, the one with
+    the higher bar shares such a segment with the other, which indexes it too."""
+    bar, least = np.ones(len(differ), np.int64), 2
+    while (enough := np.bincount(owners[held >= least], minlength=len(differ)) > differ).any():
+        bar[enough] = least
+        least += 1
+    return held >= bar[owners]
 
 
 def index_keys(shingles: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -131,8 +143,10 @@ def index_keys(shingles: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> t
     set only stands at the key's rim: two such sets need not be compared there.
 
     A set is indexed in its own band and, where a partner may be larger than
-    that band allows, in the next one. Within a band, sets that differ in at
-    most ``H`` shingles meet as follows. If either fills more than ``H``
+    that band allows, in the next one as a guest; guests of a band have met in
+    their own. Within a band, sets that differ in at most ``H`` shingles (here
+    the most that a set may differ from any partner in the band) meet as
+    follows. If either fills more than ``H``
     segments with rare shingles, in one of these. Otherwise, if they have more
     than ``H`` rare shingles together, in a single one of them. Otherwise one
     has at most ``H / 2``, and they meet in a segment of all their shingles.
@@ -146,19 +160,22 @@ def index_keys(shingles: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> t
     def add(keys: np.ndarray, owners: np.ndarray, rim: np.ndarray | None = None) -> None:
         found.append((keys, owners, np.zeros(len(keys), bool) if rim is None else rim[owners]))
 
-    for band, wanted in ((own, sizes > 3), (own + 1, sizes * 100 // SIMILARITY > TOPS[own])):
-        wide, segments, differ = wanted & (band >= 2), SEGMENTS[band], DIFFER[band]
+    largest = sizes * 100 // SIMILARITY  # partner
+    for band, wanted in ((own, sizes > 3), (own + 1, largest > TOPS[own])):
+        wide, segments, guest = wanted & (band >= 2), SEGMENTS[band], band > own
+        differ = (sizes + np.minimum(largest, TOPS[band])) * (100 - SIMILARITY) // (100 + SIMILARITY)
         filled = lambda owners: np.bincount(owners, minlength=len(sizes))
         use = wide[owner] & rare
-        keys, owners = _segment_keys(shingles[use], owner[use], band, segments, 0)
-        add(keys, owners)
+        keys, owners, held = _segment_keys(shingles[use], owner[use], band, segments, 0)
+        use = _fullest(owners, held, differ)
+        add(keys[use], owners[use], guest)
         poor = wide & (filled(owners) <= differ)
         use = poor[owner] & rare
-        add(_mix(shingles[use] + band[owner[use]].astype(np.uint64) * _B), owner[use])
+        add(_mix(shingles[use] + band[owner[use]].astype(np.uint64) * _B), owner[use], guest)
         poor &= n_rare <= differ
         rim = n_rare > differ // 2
         use = poor[owner]
-        keys, owners = _segment_keys(shingles[use], owner[use], band, segments, 1)
+        keys, owners, _ = _segment_keys(shingles[use], owner[use], band, segments, 1)
         add(keys, owners, rim)
         # A set that fills too few segments even so is indexed by the empty ones too.
         for i in np.flatnonzero(poor & (filled(owners) <= differ)):
@@ -345,18 +362,17 @@ def similar_components(docs: DataFrame) -> DataFrame:
         keys, owners, rim = index_keys(*shingle_sets(texts), shared.value)
         return {"key": keys.view(np.int64), "rim": rim, "doc_id": np.asarray(ids, np.int64)[owners]}
 
-    keys = map_texts(docs.filter("doc_id is not null"), index, "key bigint, rim boolean, doc_id bigint")
-    found = cut(_candidates(keys.repartition("key").sortWithinPartitions("key", "rim", "doc_id")).distinct())
-
     # Identical sets count once from here on, as the smallest of their ids.
     first = sizes.filter("n_shingles > 0").groupBy("print", "n_shingles").agg(F.min("doc_id").alias("first"))
     named = cut(sizes.select("doc_id", "n_shingles", "print").join(first, ["print", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")))
-    a, b = (named.select(F.col("doc_id").alias(x), F.col("first").alias(f"f{x}"), F.col("n_shingles").alias(f"n{x}")) for x in "ab")
-    close = F.least("na", "nb") * 100 >= F.greatest("na", "nb") * SIMILARITY
+    copies = named.filter("doc_id != first").select("doc_id").distinct().join(named.filter("doc_id = first"), "doc_id", "left_anti")
+    docs = docs.filter("doc_id is not null").join(small(cut(copies)), "doc_id", "left_anti")
+
+    keys = map_texts(docs, index, "key bigint, rim boolean, doc_id bigint")
+    found = _candidates(keys.repartition("key").sortWithinPartitions("key", "rim", "doc_id"))
     pairs = cut(
-        found.join(a, "a").join(b, "b").filter(F.col("fa") != F.col("fb")).filter(close | F.col("wide"))
-        .groupBy(F.least("fa", "fb").alias("a"), F.greatest("fa", "fb").alias("b"))
-        .agg(F.max(F.when(F.col("wide"), F.col("fa"))).alias("star"), F.min(F.when(F.col("wide"), F.col("rim"))).alias("rim"))
+        found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .agg(F.max(F.col("wide") & (F.col("a") < F.col("b"))).alias("of_a"), F.max(F.col("wide") & (F.col("a") > F.col("b"))).alias("of_b"), F.min(F.when(F.col("wide"), F.col("rim"))).alias("rim"))
     )
     members = small(cut(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
 
@@ -369,7 +385,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
     links = known.filter("linked").select("a", "b")
 
     # Members of wide buckets, by the pivot that all of them were paired with.
-    star = cut(pairs.filter("star is not null").select("star", F.when(F.col("star") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("doc_id"), "rim"))
+    star = cut(pairs.filter("of_a").selectExpr("a as star", "b as doc_id", "rim").unionByName(pairs.filter("of_b").selectExpr("b as star", "a as doc_id", "rim")))
     label = components(links)
     if not star.isEmpty():
         links, label = _finish_stars(star, known, links, label, sets)
