@@ -14,7 +14,10 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,7 @@ from jamlens.session import scratch_dir
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 SHARD_TOKENS = 1 << 19
-MEMO_PARTS = 300_000
+MEMO_PARTS = 500_000
 _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -152,19 +155,41 @@ class LibraryEncoder:
 
         self.library = Tokenizer.from_str(definition)
         self.library.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        cut = []
+        firsts, rest = [], []
         for text in texts:
-            first, *rest = _SINGLE_BLANK.split(text or "")
-            cut.append([first, *(" " + part for part in rest)])
-        if len(self.known) > MEMO_PARTS:
-            self.known = {}
-        new = list({part for parts in cut for part in parts if part not in self.known})
-        for part, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = np.asarray(found.ids, np.uint32).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.uint32) for parts in cut]
+            first, *later = self._parts(text or "")
+            firsts.append(first)
+            rest.append(later)
+        if len(self.known) > MEMO_PARTS:  # forget what was not asked for since the last time
+            self.known, self.older = {}, self.known
+        new = []
+        for part in set(chain.from_iterable(rest)).difference(self.known):
+            if part in self.older:
+                self.known[part] = self.older[part]
+            else:
+                new.append(part)
+        found = self.library.encode_batch_fast([*firsts, *(" " + part for part in new)], add_special_tokens=False)
+        ids = [array("I", one.ids).tobytes() for one in found]
+        self.known.update(zip(new, ids[len(firsts) :]))
+        return [np.frombuffer(b"".join([first, *map(self.known.__getitem__, parts)]), np.uint32) for first, parts in zip(ids, rest)]
+
+    @staticmethod
+    def _parts(text: str) -> list[str]:
+        """The text, cut at each blank between two visible characters."""
+        parts = text.split(" ")
+        if any(not part or part[0].isspace() or part[-1].isspace() for part in set(parts)):
+            return _SINGLE_BLANK.split(text)
+        return parts
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> LibraryEncoder:
+    """One encoder for all tasks of a worker process."""
+    return LibraryEncoder(definition)
 
 
 def write_token_shards(docs: DataFrame, folder: str, definition: str, end_id: int = END_ID) -> None:
@@ -178,7 +203,7 @@ def write_token_shards(docs: DataFrame, folder: str, definition: str, end_id: in
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part, before = LibraryEncoder(shared.value), None, 0
+        encoder, part, before = _encoder(shared.value), None, 0
         doc_ids, lengths, ids, n = [], [], [], 0
 
         def shard() -> pa.RecordBatch:
