@@ -17,7 +17,7 @@ shingles are indexed whole plus their one-deletion neighbourhood instead.
 Large buckets are never expanded into all pairs. Their members are compared
 with a few pivots, and members that are still in different components
 afterwards are compared with each other unless the triangle inequality of the
-Jaccard distance rules a link out.
+Jaccard distance or their numbers of rare shingles rule a link out.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ PIVOTS = 8
 # of them is bounded by COMMON_MOST, the most common first; it decides what the
 # index costs, never what is found.
 COMMON_LEAST, COMMON_MOST = 10, 1 << 20
+# Marks a set at a key's rim; the bits below hold its number of rare shingles.
+RIM = 1 << 30
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F))
 
 
@@ -139,8 +141,11 @@ def _fullest(owners: np.ndarray, held: np.ndarray, differ: np.ndarray) -> np.nda
 
 
 def index_keys(shingles: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Index keys of every set, the set that each belongs to, and whether the
-    set only stands at the key's rim: two such sets need not be compared there.
+    """Index keys of every set, the set that each belongs to, and its place there.
+
+    A place of ``RIM`` or more is the key's rim: two such sets need not be
+    compared there. The rest of it is the set's number of rare shingles where
+    partners with the same rare shingle meet by another key as well, else 0.
 
     A set is indexed in its own band and, where a partner may be larger than
     that band allows, in the next one as a guest; guests of a band have met in
@@ -157,12 +162,12 @@ def index_keys(shingles: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> t
     own = np.searchsorted(TOPS, sizes)
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
-    def add(keys: np.ndarray, owners: np.ndarray, rim: np.ndarray | None = None) -> None:
-        found.append((keys, owners, np.zeros(len(keys), bool) if rim is None else rim[owners]))
+    def add(keys: np.ndarray, owners: np.ndarray, place: np.ndarray | None = None) -> None:
+        found.append((keys, owners, np.zeros(len(keys), np.int64) if place is None else place[owners]))
 
     largest = sizes * 100 // SIMILARITY  # partner
     for band, wanted in ((own, sizes > 3), (own + 1, largest > TOPS[own])):
-        wide, segments, guest = wanted & (band >= 2), SEGMENTS[band], band > own
+        wide, segments, guest = wanted & (band >= 2), SEGMENTS[band], RIM * (band > own)
         differ = (sizes + np.minimum(largest, TOPS[band])) * (100 - SIMILARITY) // (100 + SIMILARITY)
         filled = lambda owners: np.bincount(owners, minlength=len(sizes))
         use = wide[owner] & rare
@@ -173,17 +178,17 @@ def index_keys(shingles: np.ndarray, sizes: np.ndarray, common: np.ndarray) -> t
         use = poor[owner] & rare
         add(_mix(shingles[use] + band[owner[use]].astype(np.uint64) * _B), owner[use], guest)
         poor &= n_rare <= differ
-        rim = n_rare > differ // 2
+        place = RIM * (n_rare > differ // 2) + n_rare
         use = poor[owner]
         keys, owners, _ = _segment_keys(shingles[use], owner[use], band, segments, 1)
-        add(keys, owners, rim)
+        add(keys, owners, place)
         # A set that fills too few segments even so is indexed by the empty ones too.
         for i in np.flatnonzero(poor & (filled(owners) <= differ)):
             own_shingles = shingles[owner == i]
             total = np.zeros(segments[i], np.uint64)
             np.add.at(total, ((own_shingles * _A) >> np.uint64(20)).astype(np.int64) % segments[i], _mix(own_shingles))
             tag = np.uint64(band[i] * 4 + 2) * _C + np.arange(segments[i], dtype=np.uint64) * _B
-            add(_mix(total + tag), np.full(segments[i], i), rim)
+            add(_mix(total + tag), np.full(segments[i], i), place)
         # Tiny sets differ in one shingle at most: the whole set and its deletions.
         use = (wanted & (band == 1))[owner]
         if use.any():
@@ -231,18 +236,19 @@ def _outline(docs: DataFrame) -> DataFrame:
 
 
 def _candidates(keys: DataFrame) -> DataFrame:
-    """Pairs ``(a, b, wide, rim)`` that share a key, from rows sorted by key.
+    """Pairs ``(a, b, wide, place)`` that share a key, from rows sorted by key.
 
     A bucket of up to ``ALL_PAIRS_UP_TO`` members gives all its pairs; a wider
     one pairs each member with its first (``wide``), unless all are at the rim;
-    ``rim`` tells whether ``b`` is. Buckets stream through
-    the task, and pairs that many keys repeat leave it once per block.
+    ``place`` is then that of ``b``. Buckets stream through the task, and pairs
+    that many keys repeat leave it once per block.
     """
 
-    names = ["a", "b", "wide", "rim"]
+    names = ["a", "b", "wide", "place"]
 
     def pairs(rows: pd.DataFrame, star: tuple[int, bool] | None) -> Iterator[pd.DataFrame]:
-        key, doc, rim = (rows[c].to_numpy() for c in ("key", "doc_id", "rim"))
+        key, doc, place = (rows[c].to_numpy() for c in ("key", "doc_id", "place"))
+        rim = place >= RIM
         start = np.flatnonzero(np.diff(key, prepend=~key[:1]))
         size = np.diff(start, append=len(key))
         n, first, idle = np.repeat(size, size), np.repeat(doc[start], size), np.repeat(rim[start], size)
@@ -250,12 +256,12 @@ def _candidates(keys: DataFrame) -> DataFrame:
         if star is not None:  # the first bucket began in an earlier batch
             wide[: size[0]], first[: size[0]], idle[: size[0]] = True, *star
         at = np.flatnonzero(wide & ~idle & (doc != first))
-        yield pd.DataFrame({"a": first[at], "b": doc[at], "wide": True, "rim": rim[at]})
+        yield pd.DataFrame({"a": first[at], "b": doc[at], "wide": True, "place": place[at]})
         some = np.flatnonzero(~wide & ~idle & (n > 1))
         key, doc, rim = key[some], doc[some], rim[some]
         for k in range(1, ALL_PAIRS_UP_TO):
             same = np.flatnonzero((key[k:] == key[:-k]) & (doc[k:] != doc[:-k]) & ~rim[:-k])
-            yield pd.DataFrame({"a": doc[same], "b": doc[same + k], "wide": False, "rim": False})
+            yield pd.DataFrame({"a": doc[same], "b": doc[same + k], "wide": False, "place": 0})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pd.DataFrame] = []
@@ -280,7 +286,7 @@ def _candidates(keys: DataFrame) -> DataFrame:
                 add(rows[:last])
                 rows, star = rows[last:], None
             if len(rows) > ALL_PAIRS_UP_TO:  # wide already: its first member stands for what came so far
-                open_key, star = rows["key"].iloc[0], star or (rows["doc_id"].iloc[0], rows["rim"].iloc[0])
+                open_key, star = rows["key"].iloc[0], star or (rows["doc_id"].iloc[0], rows["place"].iloc[0] >= RIM)
                 add(rows)
                 rows = rows[:0]
             if sum(map(len, held)) > 500_000:
@@ -291,7 +297,7 @@ def _candidates(keys: DataFrame) -> DataFrame:
         if held:
             yield pa.RecordBatch.from_pandas(pd.concat(held).drop_duplicates()[names], preserve_index=False)
 
-    return keys.mapInArrow(run, "a bigint, b bigint, wide boolean, rim boolean")
+    return keys.mapInArrow(run, "a bigint, b bigint, wide boolean, place bigint")
 
 
 def _marks(shingles: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
@@ -359,8 +365,8 @@ def similar_components(docs: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast(np.sort(common["shingle"].to_numpy(np.int64).view(np.uint64)))
 
     def index(ids: list, texts: list) -> dict:
-        keys, owners, rim = index_keys(*shingle_sets(texts), shared.value)
-        return {"key": keys.view(np.int64), "rim": rim, "doc_id": np.asarray(ids, np.int64)[owners]}
+        keys, owners, place = index_keys(*shingle_sets(texts), shared.value)
+        return {"key": keys.view(np.int64), "place": place, "doc_id": np.asarray(ids, np.int64)[owners]}
 
     # Identical sets count once from here on, as the smallest of their ids.
     first = sizes.filter("n_shingles > 0").groupBy("print", "n_shingles").agg(F.min("doc_id").alias("first"))
@@ -368,11 +374,15 @@ def similar_components(docs: DataFrame) -> DataFrame:
     copies = named.filter("doc_id != first").select("doc_id").distinct().join(named.filter("doc_id = first"), "doc_id", "left_anti")
     docs = docs.filter("doc_id is not null").join(small(cut(copies)), "doc_id", "left_anti")
 
-    keys = map_texts(docs, index, "key bigint, rim boolean, doc_id bigint")
-    found = _candidates(keys.repartition("key").sortWithinPartitions("key", "rim", "doc_id"))
+    keys = map_texts(docs, index, "key bigint, place bigint, doc_id bigint")
+    found = _candidates(keys.repartition("key").sortWithinPartitions("key", "place", "doc_id"))
+    least = lambda part: F.min(F.when(F.col("wide"), part))
     pairs = cut(
         found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(F.max(F.col("wide") & (F.col("a") < F.col("b"))).alias("of_a"), F.max(F.col("wide") & (F.col("a") > F.col("b"))).alias("of_b"), F.min(F.when(F.col("wide"), F.col("rim"))).alias("rim"))
+        .agg(
+            F.max(F.col("wide") & (F.col("a") < F.col("b"))).alias("of_a"), F.max(F.col("wide") & (F.col("a") > F.col("b"))).alias("of_b"),
+            least(F.col("place") >= RIM).alias("rim"), least(F.col("place") % RIM).alias("rare"),
+        )
     )
     members = small(cut(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
 
@@ -385,7 +395,8 @@ def similar_components(docs: DataFrame) -> DataFrame:
     links = known.filter("linked").select("a", "b")
 
     # Members of wide buckets, by the pivot that all of them were paired with.
-    star = cut(pairs.filter("of_a").selectExpr("a as star", "b as doc_id", "rim").unionByName(pairs.filter("of_b").selectExpr("b as star", "a as doc_id", "rim")))
+    star = pairs.filter("of_a").selectExpr("a as star", "b as doc_id", "rim", "rare").unionByName(pairs.filter("of_b").selectExpr("b as star", "a as doc_id", "rim", "rare"))
+    star = cut(star.join(sets.select("doc_id", "n"), "doc_id"))
     label = components(links)
     if not star.isEmpty():
         links, label = _finish_stars(star, known, links, label, sets)
@@ -400,7 +411,7 @@ def _finish_stars(star: DataFrame, known: DataFrame, links: DataFrame, label: Da
     to_pivot = known.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "distance")
     star = cut(
         star.withColumns({"a": F.least("star", "doc_id"), "b": F.greatest("star", "doc_id")})
-        .join(to_pivot, ["a", "b"]).select("star", "doc_id", "rim", "distance")
+        .join(to_pivot, ["a", "b"]).select("star", "doc_id", "rim", "rare", "n", "distance")
     )
 
     def apart(label: DataFrame) -> DataFrame:
@@ -411,15 +422,19 @@ def _finish_stars(star: DataFrame, known: DataFrame, links: DataFrame, label: Da
 
     # Distances up to the limit are exact, larger ones may be least values.
     limit = 1 - SIMILARITY / 100 + 1e-9
+    # Two sets without a common rare shingle differ in all of their rare ones and
+    # in the surplus of the others; those with one meet where ``rare`` is 0.
+    differ = F.col("rare") + F.col("rarex") + F.abs(F.col("n") - F.col("rare") - F.col("nx") + F.col("rarex"))
+    possible = differ * (100 + SIMILARITY) <= (F.col("n") + F.col("nx")) * (100 - SIMILARITY)
     for last in (False, True):
         placed = cut(apart(label))
         left = placed.filter("out")
         if not last:  # a few more pivots join most of what belongs together
             left = left.withColumn("r", F.row_number().over(Window.partitionBy("star").orderBy(F.xxhash64("doc_id"), "doc_id"))).filter(F.col("r") <= PIVOTS)
-        left = left.select("star", F.col("doc_id").alias("x"), F.col("component").alias("cx"), F.col("distance").alias("dx"), F.col("rim").alias("rx"))
+        left = left.select("star", F.col("doc_id").alias("x"), F.col("component").alias("cx"), F.col("distance").alias("dx"), F.col("rim").alias("rx"), F.col("rare").alias("rarex"), F.col("n").alias("nx"))
         pairs = (
             placed.join(left, "star")
-            .filter((F.col("component") != F.col("cx")) & ~(F.col("rim") & F.col("rx")) & ((F.greatest("distance", "dx") - F.least("distance", "dx") <= limit) | (F.least("distance", "dx") > limit)))
+            .filter((F.col("component") != F.col("cx")) & possible & ~(F.col("rim") & F.col("rx")) & ((F.greatest("distance", "dx") - F.least("distance", "dx") <= limit) | (F.least("distance", "dx") > limit)))
             .select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).distinct()
             .join(known.select("a", "b"), ["a", "b"], "left_anti")
         )

@@ -71,6 +71,23 @@ def test_components_equal_those_of_all_pairs(spark, seed):
     assert got == brute_force(rows)
 
 
+def test_large_group_with_members_out_of_reach(spark):
+    """Made-up edits of one text: some members link with no other, some only
+    through an edit that they share."""
+    rng = random.Random(5)
+    base, texts = [f"w{i}" for i in range(150)], []
+    for _ in range(150):
+        own = edited(rng, base, rng.randrange(9))
+        texts.append(own)
+        if rng.random() < 0.3:
+            texts.append(edited(rng, own, rng.randrange(1, 4)))
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    expected = brute_force(rows)
+    assert 10 < len({c for _, _, c in expected}) < 150
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(map(tuple, jaccard.similar_components(docs).collect())) == expected
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert jaccard.similar_components(docs).collect() == []
