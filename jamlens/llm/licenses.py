@@ -1,8 +1,9 @@
 """Licences of files: from their own text, or from the nearest licence file.
 
-Lines are compared with licence notices by the cosine of sparse TF-IDF
-vectors, with word frequencies counted over all files. A file without a notice
-of its own takes the licence of the licence file in the nearest folder above it.
+Whole files and comment blocks are compared with full licence texts and standard
+headers, paragraphs and lines with headers and one-line notices, by the cosine of
+sparse TF-IDF vectors with word frequencies counted over all files. A file without
+a licence of its own takes that of the licence file in the nearest folder above it.
 """
 
 from __future__ import annotations
@@ -10,8 +11,11 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from importlib import resources
+from itertools import chain, groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +24,7 @@ from jamlens.llm.columns import cut, map_texts, slices, small
 
 LEAST_COSINE = 0.7
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([._-].*)?$"
-# Usual notices by SPDX identifier.
+# Usual one-line notices by SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
@@ -39,58 +43,124 @@ TEMPLATES = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work under CC0 1.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+
+
+def _gnu_header(kind: str, version: str) -> list[str]:
+    """The grant of a GNU licence's standard header, and the whole header."""
+    name = f"GNU {kind} General Public License".replace("  ", " ")
+    grant = (
+        f"This program is free software; you can redistribute it and/or modify it under the terms of the {name} as published by "
+        f"the Free Software Foundation; either version {version} of the License, or (at your option) any later version."
+    )
+    return [grant, (
+        f"{grant} This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+        f"MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details. You should have received a copy of the {name} "
+        "along with this program. If not, see <https://www.gnu.org/licenses/>."
+    )]
+
+
+# Standard headers of source files.
+HEADERS = [
+    *[(f"{short}-{version}{'' if '.' in version else '.0'}", header) for short, kind, version in (
+        ("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "Library", "2"), ("LGPL", "Lesser", "2.1"), ("LGPL", "Lesser", "3"), ("AGPL", "Affero", "3"),
+    ) for header in _gnu_header(kind, version)],
+    ("Apache-2.0", (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+        'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or '
+        "implied. See the License for the specific language governing permissions and limitations under the License."
+    )),
+    ("Apache-2.0", (
+        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the NOTICE file distributed with this work "
+        "for additional information regarding copyright ownership. The ASF licenses this file to You under the Apache License, Version 2.0 "
+        '(the "License"); you may not use this file except in compliance with the License.'
+    )),
+    ("MPL-2.0", (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, "
+        "You can obtain one at https://mozilla.org/MPL/2.0/."
+    )),
+]
 _WORD = re.compile(r"\w+")
+# Comments of several lines. One that isn't closed runs to the end of the text.
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--.*?(?:-->|\Z)|(?:^[ \t]*(?:#|//|;|--|%|dnl\b|rem\b)[^\n]*(?:\n|\Z)){2,}", re.S | re.M)
 
 
 def _words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-VOCABULARY = frozenset(w for _, notice in TEMPLATES for w in _words(notice))
+def _full_texts() -> list[tuple[str, str]]:
+    """Full licence texts, by file name. They serve comparison only: those of
+    AGPL-3.0, CC-BY-4.0 and CC-BY-NC-4.0 are put together from related licences."""
+    files = sorted((resources.files(__package__) / "licence_texts").iterdir(), key=lambda f: f.name)
+    return [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in files]
 
 
 class NoticeMatcher:
-    """Cosine of lines with the notices, for given document frequencies."""
+    """Cosine of texts with licences, for given document frequencies."""
 
     def __init__(self, n_docs: int, frequency: dict[str, int]):
-        self.weight = {w: math.log((1 + n_docs) / (1 + frequency.get(w, 0))) + 1 for w in VOCABULARY}
-        self.unseen = math.log(1 + n_docs) + 1  # of words in no notice: as if rare
-        self.notices = []
-        anchors = set()
-        for name, notice in TEMPLATES:
-            vector = {w: n * self.weight[w] for w, n in Counter(_words(notice)).items()}
-            norm = math.sqrt(sum(x * x for x in vector.values()))
-            vector = {w: x / norm for w, x in vector.items()}
-            self.notices.append((name, vector))
-            # Without any of these words a line can't reach the least cosine.
+        full = _full_texts()
+        templates = [*full, *HEADERS, *TEMPLATES]
+        counts = [Counter(_words(text)) for _, text in templates]
+        self.names = [name for name, _ in templates]
+        self.full, self.blocks, self.passages = slice(0, len(full)), slice(0, len(full) + len(HEADERS)), slice(len(full), None)
+        self.code = {w: i for i, w in enumerate(sorted(set().union(*counts)))}
+        self.weight = np.array([math.log((1 + n_docs) / (1 + frequency.get(w, 0))) + 1 for w in self.code])
+        self.unseen = math.log(1 + n_docs) + 1  # of words in no template: as if rare
+        self.vectors = np.zeros((len(self.code), len(templates)))
+        for k, count in enumerate(counts):
+            for w, n in count.items():
+                self.vectors[self.code[w], k] = n * self.weight[self.code[w]]
+        self.vectors /= np.sqrt((self.vectors**2).sum(axis=0))
+        # Without any of these words, the rarest that are enough, a passage
+        # can't reach the least cosine with a header or notice.
+        self.anchors = set()
+        words = list(self.code)
+        for vector in self.vectors.T[self.passages]:
             rest = 1.0
-            for w, x in sorted(vector.items(), key=lambda p: -p[1]):
+            for i in sorted(np.flatnonzero(vector), key=lambda i: (-self.weight[i], i)):
                 if rest < LEAST_COSINE**2:
                     break
-                anchors.add(w)
-                rest -= x * x
-        self.anchor = re.compile(rf"\b(?:{'|'.join(sorted(anchors))})\b")
+                self.anchors.add(words[i])
+                rest -= vector[i] ** 2
+
+    def _closest(self, words: Iterable[str], among: slice) -> tuple[str | None, float]:
+        """The closest template, ties to the first one."""
+        counts = Counter(words)
+        known = [w for w in counts if w in self.code]
+        if not known:
+            return None, 0.0
+        at = [self.code[w] for w in known]
+        vector = np.array([counts.pop(w) for w in known]) * self.weight[at]
+        norm = math.sqrt(vector @ vector + self.unseen**2 * sum(n * n for n in counts.values()))
+        cosines = np.round(vector @ self.vectors[at, among] / norm, 12)
+        best = int(cosines.argmax())
+        return (self.names[among][best], float(cosines[best])) if cosines[best] >= LEAST_COSINE else (None, 0.0)
 
     def best(self, text: str | None) -> tuple[str | None, float]:
-        """The licence of the line closest to a notice, ties to the first one."""
-        found: tuple[str | None, float] = (None, 0.0)
+        """The licence that the text is as a whole; else that of the closest
+        comment block; else that of the closest paragraph or line."""
         lower = (text or "").lower()
-        at = 0
-        while match := self.anchor.search(lower, at):
-            begin = lower.rfind("\n", 0, match.start()) + 1
-            end = lower.find("\n", match.end())
-            at = len(lower) if end < 0 else end
-            vector = {w: n * self.weight.get(w, self.unseen) for w, n in Counter(_words(lower[begin:at])).items()}
-            norm = math.sqrt(sum(x * x for x in vector.values()))
-            for name, notice in self.notices:
-                cosine = sum(x * vector.get(w, 0.0) for w, x in notice.items()) / norm
-                if cosine >= LEAST_COSINE and cosine > found[1] + 1e-12:
-                    found = (name, cosine)
+        lines = [_WORD.findall(line) for line in lower.split("\n")]
+        whole = self._closest(chain.from_iterable(lines), self.full)
+        if whole[0] or all(map(self.anchors.isdisjoint, lines)):
+            return whole
+        found = max((self._closest(_WORD.findall(m[0]), self.blocks) for m in _COMMENT.finditer(lower)), key=lambda f: f[1], default=whole)
+        if found[0]:
+            return found
+        # Comment marks are no words, so they neither count nor join paragraphs.
+        for filled, run in groupby(lines, bool):
+            paragraph = list(run) if filled else []
+            near = [line for line in paragraph if not self.anchors.isdisjoint(line)]
+            for words in [*near, *([chain.from_iterable(paragraph)] if near and len(paragraph) > 1 else [])]:
+                found = max(found, self._closest(words, self.passages), key=lambda f: f[1])
         return found
 
 
 def fit_notices(files: DataFrame) -> NoticeMatcher:
-    """Count in how many of all files each word of the notices occurs."""
+    """Count in how many of all files each word of the templates occurs."""
+    vocabulary = frozenset(w for _, text in chain(_full_texts(), HEADERS, TEMPLATES) for w in _words(text))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter[str] = Counter()
@@ -98,7 +168,7 @@ def fit_notices(files: DataFrame) -> NoticeMatcher:
             for part in slices(batch, 0):
                 for text in part.column(0).to_pylist():
                     total[""] += 1
-                    total.update(VOCABULARY.intersection((text or "").lower().translate(_MARKS).split()))
+                    total.update(vocabulary.intersection((text or "").lower().translate(_MARKS).split()))
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())], ["word", "n"])
 
     counts = dict(map(tuple, files.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n")).collect()))

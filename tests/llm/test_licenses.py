@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from jamlens.llm.licenses import TEMPLATES, NoticeMatcher, file_licenses
 
 
@@ -13,6 +15,35 @@ def test_every_notice_finds_its_licence():
     assert matcher.best(None) == matcher.best("") == (None, 0.0)
 
 
+def licence_text(name):
+    return (resources.files("jamlens.llm") / "licence_texts" / f"{name}.txt").read_text(encoding="utf-8")
+
+
+def test_whole_licence_files_and_wrapped_headers():
+    matcher = NoticeMatcher(1000, {"the": 900, "of": 800, "to": 700})
+    for name in ("GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "LGPL-3.0", "CC0-1.0", "MPL-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause"):
+        text = licence_text(name)
+        assert matcher.best(f"Copyright 2020 Some Name\n\n{text}")[0] == name
+        source = "int answer(void) { return some_other_value; }\n" * 200
+        assert matcher.best("/*\n" + "".join(f" * {line}\n" for line in text.split("\n")) + " */\n" + source)[0] == name
+    header = """#!/bin/sh
+# tool.sh - does things
+# Copyright (C) 2020 Some Name
+#
+# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; see the licence for details.
+
+echo done
+"""
+    assert matcher.best(header)[0] == "GPL-2.0"
+    assert matcher.best(header.replace("version 2", "version 3").replace("# ", ""))[0] == "GPL-3.0"
+
+
 def test_nearest_folder_wins(spark):
     mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
     files = [
