@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Host of a URL: what follows the scheme and any user, up to the port or path.
+# Crawled URLs often break the URI rules after the host, so only this is read.
+HOST_PATTERN = r"(?i)^\s*(?:[a-z][a-z0-9+.-]*:)?[/\\]{2}(?:[^/\\?#]*@)?(\[[^\]/\\?#]*\]|[^/\\?#:\s]*)"
+
 
 def entry_intervals(entries: DataFrame) -> DataFrame:
     """``(list_name, domain, valid_from, valid_to)`` from a log of entries
@@ -30,7 +34,7 @@ def entry_intervals(entries: DataFrame) -> DataFrame:
 
 def _host(url) -> F.Column:
     """The URL's host in lower case, without a final dot; null if it has none."""
-    return F.nullif(F.rtrim(F.lower(F.try_parse_url(url, F.lit("HOST"))), F.lit(".")), F.lit(""))
+    return F.nullif(F.rtrim(F.lower(F.regexp_extract(url, HOST_PATTERN, 1)), F.lit(".")), F.lit(""))
 
 
 def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:

@@ -25,3 +25,15 @@ def test_captures_see_the_list_of_their_time(spark):
     assert got == {i: (i in blocked, blocked.get(i, [])) for i in range(1, 11)}
     assert filter_captures(captures.limit(0), entries).collect() == []
     assert filter_captures(captures, entries.limit(0)).filter("blocked").count() == 0
+
+
+def test_urls_that_break_the_uri_rules_are_blocked(spark):
+    entries = spark.createDataFrame([("bad", d, "add", "2020-01-01") for d in ("bad.example", "bücher.example", "[::1]")], "list_name string, domain string, action string, dated string")
+    blocked = [
+        "http://my_site.bad.example/x", "http://bad.example/a|b", "http://bad.example/a b", "http://bad.example/100%", "http://bad.example?q={x}", "http://bad.example/a[1]",
+        "http://www.Bücher.example/", "https://me:pass@word@bad.example:81/", " http://bad.example", "//bad.example/x", "http:\\\\bad.example\\x", "http://[::1]:80/a|b", "http://bad.example#a@b.c",
+    ]
+    free = ["http://good.example/http://bad.example/", "http://good.example/@bad.example", "http://good.example?u=//x@bad.example", "http://bad.example@good.example/", "bad.example", "file:///bad.example"]
+    captures = spark.createDataFrame([(i, u, "2021-01-01") for i, u in enumerate(blocked + free)], "page_id bigint, url string, fetched_at string")
+    got = {r.page_id for r in filter_captures(captures, entries).filter("blocked").collect()}
+    assert got == set(range(len(blocked)))
