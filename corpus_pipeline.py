@@ -18,6 +18,9 @@ from jamlens.llm.lines import drop_repeated_lines
 from jamlens.llm.toxicity import drop_toxic, fit_toxicity
 from jamlens.session import scratch_dir
 
+# A character that shows: no white space, separator, control or format character.
+VISIBLE = r"[^\s\p{Z}\p{Cc}\p{Cf}]"
+
 
 def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
     """``changed`` with the columns of ``docs`` and its characters recounted."""
@@ -32,7 +35,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without lines that the corpus has earlier. Documents of which
     nothing is left go; those that had no text stay as they are."""
-    kept = drop_repeated_lines(docs).filter((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    kept = drop_repeated_lines(docs).filter((F.col("n_removed") == 0) | F.col("text").rlike(VISIBLE))
     return _with_text(docs, kept)
 
 

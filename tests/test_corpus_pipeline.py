@@ -1,0 +1,14 @@
+"""Stages of the corpus pipeline on small tables."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+
+def test_copies_with_blank_lines_leave_nothing(spark):
+    text = "The first paragraph.\n\nThe second one.\n \n\t\nThe third one.\n"
+    rows = [(1, text), (2, text), (3, text + "\nAnd more."), (4, "\n\n"), (5, None), (6, "")]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id bigint, text string, n_chars bigint")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.line_dedup(spark, docs, "").collect()}
+    assert sorted(kept) == [1, 3, 4, 5, 6]
+    assert kept[1] == text and kept[3].strip() == "And more."
