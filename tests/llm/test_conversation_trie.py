@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from jamlens.llm import conversation_trie
 from jamlens.llm.conversation_trie import prefix_trie
 
@@ -45,7 +47,9 @@ def made_up_turns():
     return rows + rows[:9]
 
 
-def test_equals_listed_prefixes(spark, monkeypatch):
+@pytest.mark.parametrize("long_turns", [0, 200, 50_000])
+def test_equals_listed_prefixes(spark, monkeypatch, long_turns):
+    monkeypatch.setattr(conversation_trie, "LONG_TURNS", long_turns)
     monkeypatch.setattr(conversation_trie, "BLOCK", 50)  # so that nodes have several blocks of ids
     rows = made_up_turns()
     turns = spark.createDataFrame([(*r, "x") for r in rows], TURNS + ", path string").repartition(5)
@@ -58,6 +62,13 @@ def test_without_conversations(spark):
     assert prefix_trie(spark.createDataFrame([(None, 1, "user", "hi")], TURNS)).collect() == []
 
 
+def test_a_very_long_conversation(spark):
+    rows = [(c, turn, "user", f"turn {turn}") for c, n in ((5, 3), (2, 300), (9, 290)) for turn in range(n)]
+    got = {(r.conv_id, r.depth): r for r in prefix_trie(spark.createDataFrame(rows, TURNS)).collect()}
+    assert len(got) == 301
+    assert (got[2, 290].n_convs, got[2, 291].n_convs, got[2, 3].n_convs, got[2, 0].saved_tokens) == (2, 1, 3, 2 * 290 + 2 * 3)
+
+
 def test_very_long_text_and_a_single_turn(spark):
     rows = [(1, 0, "user", "word " * 200_000), (2, 0, "user", "word " * 200_000)]
     got = prefix_trie(spark.createDataFrame(rows, TURNS)).collect()
