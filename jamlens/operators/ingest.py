@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jamlens.functions.text import field, split_fields
-from jamlens.functions.values import clean_id, empty_to_null, is_site_id, parse_creation_date
+from jamlens.functions.values import clean_id, empty_to_null, is_site_id, parse_creation_date, parse_utc_time
 from jamlens.sources.lines import distinct_lines
 
 HEADER = "header"
@@ -132,6 +132,16 @@ def ingest_like_lines(lines: DataFrame, deduplicate: bool = True) -> Ingested:
     return _split(classify_lines(src, LIKE_RULE), like_columns())
 
 
+def ingest_like_log_lines(lines: DataFrame, deduplicate: bool = True) -> Ingested:
+    """Typed timed likes ``(file, line_no, user_id, jam_id, liked_at)``.
+
+    A line without a real time counts, with a null ``liked_at``.
+    """
+    src = distinct_lines(lines) if deduplicate else lines
+    liked_at = parse_utc_time(field("fields", 3)).alias("liked_at")
+    return _split(classify_lines(src, LIKE_RULE), [*like_columns(), liked_at])
+
+
 def ingest_follower_lines(lines: DataFrame, deduplicate: bool = True) -> Ingested:
     """Typed follow edges ``(file, line_no, followed_user_id, follower_user_id)``."""
     src = distinct_lines(lines) if deduplicate else lines

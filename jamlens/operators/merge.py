@@ -74,6 +74,16 @@ def combine_distinct_likes(parts: DataFrame) -> DataFrame:
     )
 
 
+def timed_likes(likes: DataFrame) -> DataFrame:
+    """One row per ``(user_id, jam_id)`` with its earliest ``liked_at`` and ``n_lines``."""
+    return likes.groupBy("user_id", "jam_id").agg(F.min("liked_at").alias("liked_at"), F.count(F.lit(1)).alias("n_lines"))
+
+
+def combine_timed_likes(parts: DataFrame) -> DataFrame:
+    """Combine timed-like tables built from disjoint line sets."""
+    return parts.groupBy("user_id", "jam_id").agg(F.min("liked_at").alias("liked_at"), F.sum("n_lines").cast("bigint").alias("n_lines"))
+
+
 def distinct_follows(follows: DataFrame) -> DataFrame:
     """Distinct ``(followed_user_id, follower_user_id)`` edges, self-follows dropped."""
     return (

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys isolated from the shuffle. The bound is what makes the broadcast
-# below safe: at most this many dimension rows are ever broadcast.
-HOT_KEYS = 64
+# Keys isolated from the shuffle: all that hold over a thousandth of the rows
+# are among them, and at most this many dimension rows are ever broadcast.
+HOT_KEYS = 1000
 
 
 def hot_keys_of(facts: DataFrame, keys: str | Sequence[str], hot_keys: int = HOT_KEYS) -> DataFrame:
@@ -50,29 +50,26 @@ def lookup_join(
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, key: str, block_rows: int = 100_000, max_salted: int = 4096
+    left: DataFrame, right: DataFrame, key: str, block_rows: int = 100_000
 ) -> DataFrame:
     """Inner join on ``key`` where one key may hold many rows on both sides.
 
     A key with ``c > block_rows`` left rows is split into
     ``B = ceil(c / block_rows)`` blocks by a hash of the whole left row, and
     that key's right rows are copied once per block, so each task pairs at
-    most ``block_rows`` left rows of a key with its right rows. The block
-    counts of the ``max_salted`` largest such keys travel by broadcast; all
-    other keys join unsalted. The result equals ``left.join(right, key)``.
+    most ``block_rows`` left rows of a key with its right rows. All other keys
+    join unsalted. The result equals ``left.join(right, key)``.
     """
     counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
     salted = (
         counts.filter(F.col("_c") > block_rows)
-        .orderBy(F.desc("_c"), F.asc(key))
-        .limit(max_salted)
         .select(key, F.ceil(F.col("_c") / F.lit(block_rows)).cast("int").alias("_b"))
     )
     blocks = F.coalesce(F.col("_b"), F.lit(1))
-    salted_left = left.join(F.broadcast(salted), key, "left").withColumn(
+    salted_left = left.join(salted, key, "left").withColumn(
         "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), blocks).cast("int")
     ).drop("_b")
-    salted_right = right.join(F.broadcast(salted), key, "left").withColumn(
+    salted_right = right.join(salted, key, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), blocks - 1))
     ).drop("_b")
     return salted_left.join(salted_right, [key, "_salt"]).drop("_salt")

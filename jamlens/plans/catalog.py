@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from jamlens.functions.text import name_key
 from jamlens.functions.values import link_host
+from jamlens.operators.graph import connected_components
 from jamlens.operators.rank import top_n, top_n_per_group
 from jamlens.operators.skew import lookup_join
 from jamlens.plans.cleaning import (
@@ -95,6 +96,34 @@ def track_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return track_catalog_of(load_jam_lines(spark, base_dir))
 
 
+def resolved_tracks_of(jams: DataFrame) -> DataFrame:
+    """One identity per track: spellings that share a streaming URI are joined.
+
+    Every spelling is linked to the smallest spelling with the same URI, so a
+    URI gives a star of links however many spellings it has. Components of the
+    links are the tracks; chains of shared URIs may have any length.
+    """
+    spelling = F.concat_ws("\t", "artist_key", "title_key")  # keys hold letters, digits and spaces
+    jams = tracked_jams(jams).select("artist_key", "title_key", "track_uri", spelling.alias("spelling"))
+    spellings = jams.groupBy("spelling", "artist_key", "title_key").agg(F.count(F.lit(1)).alias("n_jams"))
+    carried = jams.filter(F.col("track_uri").isNotNull()).select("track_uri", "spelling").distinct()
+    first = carried.groupBy("track_uri").agg(F.min("spelling").alias("src"))
+    links = carried.join(first, "track_uri").select("src", F.col("spelling").alias("dst")).filter(F.col("src") != F.col("dst")).distinct()
+    members = connected_components(links).select(F.col("user_id").alias("spelling"), F.col("component_id").alias("track"))
+    named = spellings.join(members, "spelling", "left").withColumn("track", F.coalesce("track", "spelling"))
+    tracks = named.groupBy("track").agg(
+        F.min(F.struct(-F.col("n_jams"), "artist_key", "title_key")).alias("best"), F.sum("n_jams").cast("bigint").alias("n_track_jams")
+    )
+    return named.join(tracks, "track").select(
+        "artist_key", "title_key", "n_jams", F.col("best.artist_key").alias("track_artist_key"), F.col("best.title_key").alias("track_title_key"), "n_track_jams"
+    )
+
+
+def resolve_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per spelling of a track, the track's usual spelling and its jams under any spelling."""
+    return resolved_tracks_of(current_jams_of(load_jam_lines(spark, base_dir)))
+
+
 def track_first_poster(spark: SparkSession, base_dir: str) -> DataFrame:
     """The earliest jam of each track (ties to the smallest jam id)."""
     jams = tracked_jams(current_jams_of(load_jam_lines(spark, base_dir))).filter(
@@ -280,6 +309,16 @@ SELECT artist_key, title_key, count(*) AS n_jams, count(DISTINCT user_id) AS n_p
 FROM j GROUP BY artist_key, title_key
 """
 
+RESOLVE_TRACKS_SQL = f"""
+WITH RECURSIVE j AS (SELECT {sql_name_key('artist')} AS a, {sql_name_key('title')} AS t, track_uri FROM ({UPSERT_JAMS_SQL})),
+s AS (SELECT a, t, count(*) AS n FROM j WHERE a <> '' AND t <> '' GROUP BY ALL),
+e AS (SELECT DISTINCT x.a, x.t, y.a AS a2, y.t AS t2 FROM j x JOIN j y USING (track_uri) WHERE x.a <> '' AND x.t <> '' AND y.a <> '' AND y.t <> ''),
+r AS (SELECT a, t, a AS a2, t AS t2 FROM s UNION SELECT r.a, r.t, e.a2, e.t2 FROM r JOIN e ON e.a = r.a2 AND e.t = r.t2)
+SELECT r.a AS artist_key, r.t AS title_key, any_value(own.n) AS n_jams, arg_min(r.a2, (-s.n, r.a2, r.t2)) AS track_artist_key,
+       arg_min(r.t2, (-s.n, r.a2, r.t2)) AS track_title_key, CAST(sum(s.n) AS BIGINT) AS n_track_jams
+FROM r JOIN s ON s.a = r.a2 AND s.t = r.t2 JOIN s own ON own.a = r.a AND own.t = r.t GROUP BY r.a, r.t
+"""
+
 TRACK_FIRST_POSTER_SQL = f"""
 SELECT artist_key, title_key, jam_id, user_id, creation_date FROM ({_TRACKED})
 WHERE creation_date IS NOT NULL

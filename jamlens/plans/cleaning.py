@@ -10,8 +10,8 @@
 * ``like_facts``    - distinct likes joined to jam, poster, artist and follow flag
 
 Ids compare trimmed and lower-cased everywhere. Every job takes
-``(spark, base_dir)`` and returns a lazy DataFrame; the ingest jobs also
-write their table and quarantine when given an output folder.
+``(spark, base_dir)``. The ingest jobs and ``like_facts`` write their tables;
+the others return a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from jamlens.functions.text import name_key
 from jamlens.operators import ingest, merge
 from jamlens.operators.skew import lookup_join
+from jamlens.session import scratch_dir
 from jamlens.sources.reports import hadoop_fs
 from jamlens.sources.lines import (
     FOLLOWER_LINES,
@@ -65,45 +66,37 @@ def distinct_follows_of(follower_lines: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ ingestion
 
 
-def _ingest_to(ingested_of, lines: DataFrame, out_dir: str, table: str) -> None:
-    """Write a typed table and its quarantine from one classification pass.
+def ingest_to(ingested_of, lines: DataFrame, out_dir: str | None, table: str, merged=lambda valid: valid) -> DataFrame:
+    """Write a table of ``merged`` valid rows and its quarantine from one pass; return the table.
 
     Existing tables are never replaced: the targets must not exist yet.
+    Without ``out_dir`` they go to a fresh folder under the shared checkpoint folder.
     """
+    spark = lines.sparkSession
+    root = (out_dir or scratch_dir(spark, "clean")).rstrip("/")
     staged = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result = ingested_of(staged)
-        result.valid.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{table}")
-        result.quarantine.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{table}_quarantine")
+        merged(result.valid).write.mode("errorifexists").parquet(f"{root}/{table}")
+        result.quarantine.write.mode("errorifexists").parquet(f"{root}/{table}_quarantine")
     finally:
         staged.unpersist()
+    return spark.read.parquet(f"{root}/{table}")
 
 
 def ingest_jams(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed jams; with ``out_dir`` also writes ``jams`` and ``jams_quarantine``."""
-    lines = load_jam_lines(spark, base_dir)
-    if out_dir is None:
-        return valid_jams_of(lines)
-    _ingest_to(ingest.ingest_jam_lines, lines, out_dir, "jams")
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/jams")
+    """Typed jams; writes ``jams`` and ``jams_quarantine`` into ``out_dir``."""
+    return ingest_to(ingest.ingest_jam_lines, load_jam_lines(spark, base_dir), out_dir, "jams")
 
 
 def ingest_likes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed likes; with ``out_dir`` also writes ``likes`` and ``likes_quarantine``."""
-    lines = load_like_lines(spark, base_dir)
-    if out_dir is None:
-        return valid_likes_of(lines)
-    _ingest_to(ingest.ingest_like_lines, lines, out_dir, "likes")
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/likes")
+    """Typed likes; writes ``likes`` and ``likes_quarantine`` into ``out_dir``."""
+    return ingest_to(ingest.ingest_like_lines, load_like_lines(spark, base_dir), out_dir, "likes")
 
 
 def ingest_followers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed follow edges; with ``out_dir`` also writes ``follows`` and ``follows_quarantine``."""
-    lines = load_follower_lines(spark, base_dir)
-    if out_dir is None:
-        return valid_follows_of(lines)
-    _ingest_to(ingest.ingest_follower_lines, lines, out_dir, "follows")
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/follows")
+    """Typed follow edges; writes ``follows`` and ``follows_quarantine`` into ``out_dir``."""
+    return ingest_to(ingest.ingest_follower_lines, load_follower_lines(spark, base_dir), out_dir, "follows")
 
 
 def upsert_jams(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -287,13 +280,12 @@ def like_facts_of(jam_lines: DataFrame, like_lines: DataFrame, follower_lines: D
 def like_facts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct likes of known jams with poster, artist key, date and follow flag.
 
-    With ``out_dir`` (which must not exist yet) the fact table is written
-    there as Parquet and read back.
+    The fact table is written to ``out_dir`` (which must not exist yet), or to
+    a fresh folder under the shared checkpoint folder, and read back.
     """
     t = load_line_tables(spark, base_dir)
     facts = like_facts_of(t.jams, t.likes, t.followers)
-    if out_dir is None:
-        return facts
+    out_dir = out_dir or scratch_dir(spark, "like-facts")
     facts.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
@@ -311,13 +303,14 @@ SELECT file, line_no, value, f,
 FROM (SELECT DISTINCT file, line_no, value, string_split(value, chr(9)) AS f FROM {table})
 """
 
-_JAMS_CLASSIFIED = _CLASSIFY.format(
-    header="jam_id", count_ok="len(f) = 7 OR (len(f) = 8 AND f[8] = '')", table="jam_lines"
-)
-_LIKES_CLASSIFIED = _CLASSIFY.format(header="user_id", count_ok="len(f) IN (2, 3)", table="like_lines")
-_FOLLOWS_CLASSIFIED = _CLASSIFY.format(
-    header="followed_user_id", count_ok="len(f) = 2 OR (len(f) = 3 AND f[3] = '')", table="follower_lines"
-)
+
+def classify_sql(header: str, count_ok: str, table: str) -> str:
+    return _CLASSIFY.format(header=header, count_ok=count_ok, table=table)
+
+
+_JAMS_CLASSIFIED = classify_sql("jam_id", "len(f) = 7 OR (len(f) = 8 AND f[8] = '')", "jam_lines")
+_LIKES_CLASSIFIED = classify_sql("user_id", "len(f) IN (2, 3)", "like_lines")
+_FOLLOWS_CLASSIFIED = classify_sql("followed_user_id", "len(f) = 2 OR (len(f) = 3 AND f[3] = '')", "follower_lines")
 
 INGEST_JAMS_SQL = f"""
 SELECT file, line_no, lower(trim(f[1])) AS jam_id, lower(trim(f[2])) AS user_id,

@@ -19,6 +19,7 @@ LINE_COLUMNS = ("file", "line_no", "value")
 JAM_LINES = "jam_lines"
 LIKE_LINES = "like_lines"
 FOLLOWER_LINES = "follower_lines"
+LIKE_LOG_LINES = "like_log_lines"
 
 
 def spread_input(df: DataFrame, *keys: str) -> DataFrame:
@@ -96,6 +97,10 @@ def load_like_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_line_table(spark, table_path(base_dir, LIKE_LINES))
 
 
+def load_like_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_line_table(spark, table_path(base_dir, LIKE_LOG_LINES))
+
+
 def load_follower_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_line_table(spark, table_path(base_dir, FOLLOWER_LINES))
 
