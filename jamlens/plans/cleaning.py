@@ -2,7 +2,6 @@
 
 * ``ingest_jams`` / ``ingest_likes`` / ``ingest_followers`` - typed tables,
   headers dropped, malformed lines quarantined with a reason
-* ``upsert_jams``   - current jams: one row per jam id, latest delivery wins
 * ``dedup_likes``   - distinct likes with their count and first delivery
 * ``dedup_follows`` - distinct follow edges, self-follows dropped
 * data-quality reports: ``line_quality_report``, ``repeated_jam_ids``,
@@ -24,7 +23,6 @@ from jamlens.functions.text import name_key
 from jamlens.operators import ingest, merge
 from jamlens.operators.skew import lookup_join
 from jamlens.session import scratch_dir
-from jamlens.sources.reports import hadoop_fs
 from jamlens.sources.lines import (
     FOLLOWER_LINES,
     JAM_LINES,
@@ -99,36 +97,6 @@ def ingest_followers(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return ingest_to(ingest.ingest_follower_lines, load_follower_lines(spark, base_dir), out_dir, "follows")
 
 
-def upsert_jams(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current jams: one row per jam id holding its last valid delivery."""
-    return current_jams_of(load_jam_lines(spark, base_dir))
-
-
-def merge_jam_delivery(spark: SparkSession, lines: DataFrame, table_dir: str) -> DataFrame:
-    """Merge one delivery of jam lines into a current-jams table kept in ``table_dir``.
-
-    The table is stored as numbered versions (``version=N``); a merge reads
-    the latest version, upserts the delivery's valid rows by jam id (new ids
-    inserted, known ids replaced by a later delivery) and writes the next
-    version, so a failed merge never damages the table it read. Merging the
-    same delivery twice gives the same rows. Returns the new version.
-    """
-    fs, root = hadoop_fs(spark, table_dir)
-    fs.mkdirs(root)
-    versions = [
-        int(st.getPath().getName().split("=", 1)[1])
-        for st in fs.listStatus(root)
-        if st.isDirectory() and st.getPath().getName().startswith("version=")
-    ]
-    current = None
-    if versions:
-        current = spark.read.parquet(f"{table_dir.rstrip('/')}/version={max(versions)}")
-    merged = merge.merge_jams(current, valid_jams_of(lines))
-    target = f"{table_dir.rstrip('/')}/version={max(versions, default=0) + 1}"
-    merged.write.parquet(target)
-    return spark.read.parquet(target)
-
-
 def dedup_likes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct likes with ``n_lines`` and the first delivery's address."""
     return distinct_likes_of(load_like_lines(spark, base_dir))

@@ -51,8 +51,8 @@ def line_table(spark: SparkSession, rows: list[str], file: str = "f.tsv") -> Dat
 
 
 def write_line_tables(spark: SparkSession, folder: str, jams: list[str], likes: list[str], followers: list[str]) -> str:
-    """Write the three line tables as Parquet under ``folder``; return it."""
-    for name, rows in (("jam_lines", jams), ("like_lines", likes), ("follower_lines", followers)):
+    """Write the line tables as Parquet under ``folder``; return it. The like log holds the likes."""
+    for name, rows in (("jam_lines", jams), ("like_lines", likes), ("like_log_lines", likes), ("follower_lines", followers)):
         line_table(spark, rows, f"{name}-0.tsv").coalesce(1).write.mode("overwrite").parquet(
             f"{folder}/{name}.parquet"
         )
