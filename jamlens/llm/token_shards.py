@@ -32,6 +32,7 @@ VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
 SHARD_TOKENS = 1 << 19
 MEMO_PARTS = 500_000
+_EDGE = re.compile(r" (?!\S)|[^\S ] ")  # a blank beside other white space, or at the end
 _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -147,7 +148,8 @@ class LibraryEncoder:
     """Encodes with the tokenizers library, each distinct part once.
 
     A byte-level vocabulary never joins a visible character with a single
-    blank after it, so texts are cut there and new parts encoded in batches.
+    blank after it, so texts are cut there. New parts without blanks
+    are encoded as one text; each starts where an id's string starts with a blank.
     """
 
     def __init__(self, definition: str):
@@ -155,6 +157,9 @@ class LibraryEncoder:
 
         self.library = Tokenizer.from_str(definition)
         self.library.encode_special_tokens = True  # their strings in a text are ordinary text
+        vocabulary = self.library.get_vocab()
+        self.after_blank = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.after_blank[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True  # Ġ is the blank
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -172,18 +177,23 @@ class LibraryEncoder:
                 self.known[part] = self.older[part]
             else:
                 new.append(part)
-        found = self.library.encode_batch_fast([*firsts, *(" " + part for part in new)], add_special_tokens=False)
-        ids = [array("I", one.ids).tobytes() for one in found]
-        self.known.update(zip(new, ids[len(firsts) :]))
+        several = [part for part in new if " " in part]
+        new = [part for part in new if " " not in part]
+        *ids, joined = self._encoded([*firsts, *(" " + part for part in several), " " + " ".join(new) if new else ""])
+        self.known.update(zip(several, ids[len(firsts) :]))
+        begins = (np.flatnonzero(self.after_blank[np.frombuffer(joined, np.uint32)]) * 4).tolist()
+        self.known.update((part, joined[a:b]) for part, a, b in zip(new, begins, [*begins[1:], len(joined)]))
         return [np.frombuffer(b"".join([first, *map(self.known.__getitem__, parts)]), np.uint32) for first, parts in zip(ids, rest)]
 
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        return [array("I", one.ids).tobytes() for one in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
     @staticmethod
     def _parts(text: str) -> list[str]:
         """The text, cut at each blank between two visible characters."""
-        parts = text.split(" ")
-        if any(not part or part[0].isspace() or part[-1].isspace() for part in set(parts)):
+        if text[:1] == " " or _EDGE.search(text):
             return _SINGLE_BLANK.split(text)
-        return parts
+        return text.split(" ")
 
 
 @lru_cache(maxsize=1)
