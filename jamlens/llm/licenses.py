@@ -81,6 +81,10 @@ HEADERS = [
     )),
 ]
 _WORD = re.compile(r"\w+")
+# A tag that names the licence outright, with one identifier or an expression of several.
+_SPDX_ID = r"\(*\w[\w.-]*(?<![.-])\+?\)*"
+_SPDX = re.compile(rf"spdx-license-identifier:[ \t]*({_SPDX_ID}(?:[ \t]+(?:and|or|with)[ \t]+{_SPDX_ID})*)", re.I | re.A)
+_SPDX_RANGE = re.compile(r"(?:-only|-or-later|\+)(?=[\s)]|$)", re.I)
 # Comments of several lines. One that isn't closed runs to the end of the text.
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--.*?(?:-->|\Z)|(?:^[ \t]*(?:#|//|;|--|%|dnl\b|rem\b)[^\n]*(?:\n|\Z)){2,}", re.S | re.M)
 
@@ -139,12 +143,20 @@ class NoticeMatcher:
         return (self.names[among][best], float(cosines[best])) if cosines[best] >= LEAST_COSINE else (None, 0.0)
 
     def best(self, text: str | None) -> tuple[str | None, float]:
-        """The licence that the text is as a whole; else that of the closest
-        comment block; else that of the closest paragraph or line."""
+        """The licence that the text is as a whole; else that of its first SPDX tag;
+        else that of the closest comment block; else that of the closest paragraph or line.
+
+        A tag counts as a match of 1. Its expression is kept as written, without
+        ``-only``, ``-or-later`` and ``+``, which the other names don't tell apart."""
         lower = (text or "").lower()
         lines = [_WORD.findall(line) for line in lower.split("\n")]
         whole = self._closest(chain.from_iterable(lines), self.full)
-        if whole[0] or all(map(self.anchors.isdisjoint, lines)):
+        if whole[0]:
+            return whole
+        tag = _SPDX.search(text) if "spdx-license-identifier:" in lower else None
+        if tag:
+            return _SPDX_RANGE.sub("", tag[1]), 1.0
+        if all(map(self.anchors.isdisjoint, lines)):
             return whole
         found = max((self._closest(_WORD.findall(m[0]), self.blocks) for m in _COMMENT.finditer(lower)), key=lambda f: f[1], default=whole)
         if found[0]:

@@ -11,6 +11,8 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -97,24 +99,30 @@ def fit_randomness(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Randomnes
     return RandomnessModel(labelled_samples(words["word"].tolist()))
 
 
+def all_secrets(text: str, model: RandomnessModel) -> list[Span]:
+    """Known forms and the random-looking tokens that overlap none of them, in order."""
+    found = sorted(known_secrets(text))
+    starts = [a for a, _, _ in found]
+    # The furthest end among the first n known spans.
+    ends = list(accumulate((b for _, b, _ in found), max, initial=0))
+    for m in LONG_TOKEN.finditer(text):
+        a, b = m.span()
+        if ends[bisect_left(starts, b)] <= a and model.score(m[0]) >= LEAST_RATIO:
+            found.append((a, b, "random"))
+    return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
+
+
 def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     """``(doc_id, found)`` for every row, ``found`` holding ``(start, end,
     kind)`` in code points, sorted by start and then kind.
 
-    Null texts count as empty. Random-looking tokens are added where they don't
+    Null texts count as empty, and repeated rows are scanned each. Random-looking tokens are added where they don't
     overlap a known form. Spans may overlap between kinds.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def spans(text: str) -> list[dict]:
-        found = known_secrets(text)
-        taken = [(a, b) for a, b, _ in found]
-        for m in LONG_TOKEN.finditer(text):
-            a, b = m.span()
-            if not any(a < d and c < b for c, d in taken) and shared.value.score(m[0]) >= LEAST_RATIO:
-                found.append((a, b, "random"))
-        found.sort(key=lambda s: (s[0], KINDS.index(s[2])))
-        return [{"start": a, "end": b, "kind": kind} for a, b, kind in found]
+        return [{"start": a, "end": b, "kind": kind} for a, b, kind in all_secrets(text, shared.value)]
 
     return map_texts(
         docs, lambda ids, texts: {"doc_id": ids, "found": [spans(t or "") for t in texts]},
