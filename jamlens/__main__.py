@@ -17,10 +17,10 @@ import argparse
 import inspect
 import sys
 
-from jamlens.plans import activity, approximate, catalog, cleaning, discovery, like_log, models, original, similarity, social, store
+from jamlens.plans import activity, approximate, catalog, cleaning, discovery, like_log, models, original, returning, similarity, social, store
 from jamlens.session import build_session
 
-JOB_MODULES = (original, cleaning, catalog, activity, social, similarity, approximate, models, like_log, store, discovery)
+JOB_MODULES = (original, cleaning, catalog, activity, social, similarity, approximate, models, like_log, store, discovery, returning)
 
 
 def available_jobs() -> dict:
