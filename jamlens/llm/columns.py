@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from jamlens.session import checkpoint_dir
+from jamlens.session import checkpoint_dir, scratch_dir
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -62,6 +62,13 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``cut``, but as a Parquet table, which packs many short rows far tighter."""
+    folder = scratch_dir(df.sparkSession, "rows")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 SMALL_ROWS = 500_000
 
 
