@@ -2,7 +2,7 @@
 
 Deliveries land in a folder as Parquet files of the line-table schema, one
 per delivered file, in delivery (file name) order. A file-source stream
-picks each new file up once; the stream's checkpoint records which files
+picks each new file up once, as many at a time as are waiting; the stream's checkpoint records which files
 each micro-batch covered, so after a stop or crash the same batch is
 replayed with the same files.
 
@@ -23,13 +23,22 @@ from pyspark.sql import functions as F
 from jamlens.sources.reports import hadoop_fs
 
 LINE_SCHEMA = "file string, line_no bigint, value string"
+# Every batch looks up what earlier ones stored, so a backlog is taken in few
+# large batches. Batches are processed in parallel and spill: their size is no
+# matter of memory.
+BATCH_BYTES = 1 << 30
 
 
-def read_deliveries(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of delivered lines ``(file, line_no, value)`` from a landing folder."""
+def read_deliveries(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of delivered lines ``(file, line_no, value)`` from a landing folder.
+
+    A micro-batch takes whole files, oldest first: ``files_per_batch`` of them, or
+    about ``BATCH_BYTES``.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     return (
         spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         # A late delivery may carry an old file time: never skip it for its age.
         .option("maxFileAge", "36500d")
         .parquet(landing_dir)
