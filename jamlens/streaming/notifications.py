@@ -1,94 +1,59 @@
 """Like notifications: tell posters who liked which of their jams.
 
 Likes and jams are two streams that may be any time apart, so both sides are
-kept until they meet, in Spark's keyed state store. A jam's likers are spread
-over ``PARTS`` keys, and the jam is sent to each of them, so the likers of a very
-popular jam don't share one task.
+kept in tables until they meet: each batch joins its new likes with all jams so
+far, and its new jams with all earlier likes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from jamlens.operators import ingest
-from jamlens.streaming.files import read_deliveries
+from jamlens.operators.merge import delivery_position
+from jamlens.operators.skew import lookup_join
+from jamlens.streaming.files import read_batches, read_deliveries, run_available, write_batch
 
-PARTS = 8
 NOTIFICATIONS = "jam_id string, liker_id string, poster_id string, artist string, title string"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class LikersOfJam(StatefulProcessor):
-    """State of one part of a jam's likers: the jam, once seen, and every liker so far."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.jam = handle.getValueState("jam", "poster_id string, artist string, title string")
-        self.likers = handle.getMapState("likers", "liker_id string", "known boolean")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows))
-        jam, told = self.jam.get() if self.jam.exists() else None, []
-        if jam is None and (posted := batch[batch["liker_id"].isna()]).size:
-            first = posted.sort_values(["file", "line_no"]).iloc[0]
-            jam = (first["user_id"], first["artist"], first["title"])
-            self.jam.update(jam)
-            told = [liker for (liker,) in self.likers.keys()]
-        for liker in batch["liker_id"].dropna().unique():
-            if not self.likers.containsKey((liker,)):
-                self.likers.updateValue((liker,), (True,))
-                told.append(liker)
-        if jam is not None:
-            told = [liker for liker in told if liker != jam[0]]
-            yield pd.DataFrame({"jam_id": key[0], "liker_id": told, "poster_id": jam[0], "artist": jam[1], "title": jam[2]}, dtype="object")
-
-    def close(self) -> None:
-        pass
-
-
-@contextmanager
-def _state_in_rocks_db(spark: SparkSession):
-    """Keep the state of queries started here on disk, not in memory."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name)
-    spark.conf.set(name, _ROCKS_DB)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+POSTED = "jam_id string, poster_id string, artist string, title string"
+LIKED = "jam_id string, liker_id string"
 
 
 def stream_like_notifications(
-    spark: SparkSession, jams_dir: str, likes_dir: str, out_dir: str, files_per_batch: int = 1
+    spark: SparkSession, jams_dir: str, likes_dir: str, out_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One row per jam and liker, appended once both have arrived, in either order.
 
     ``jams_dir`` and ``likes_dir`` receive delivered files in delivery order.
     Poster, artist and title are those of the jam's first valid line; posters
-    aren't told of their own likes. ``out_dir`` holds the notifications and the
-    stream's progress: running again handles new files only, and repeated likes
-    or lines never notify twice.
+    aren't told of their own likes. ``out_dir`` holds the notifications, what was
+    posted and liked so far, and the stream's progress: running again handles new
+    files only, and repeated likes or lines never notify twice.
     """
-    jams = ingest.ingest_jam_lines(read_deliveries(spark, jams_dir, files_per_batch), deduplicate=False).valid
-    likes = ingest.ingest_like_lines(read_deliveries(spark, likes_dir, files_per_batch), deduplicate=False).valid
-    none = F.lit(None).cast("string")
-    part = F.pmod(F.xxhash64("user_id"), F.lit(PARTS)).cast("int")
-    posted = jams.select("jam_id", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"), none.alias("liker_id"), "user_id", "artist", "title", "file", "line_no")
-    liked = likes.select("jam_id", part.alias("part"), F.col("user_id").alias("liker_id"), none.alias("user_id"), none.alias("artist"), none.alias("title"), "file", "line_no")
-    told = posted.unionByName(liked).groupBy("jam_id", "part").transformWithStateInPandas(
-        LikersOfJam(), outputStructType=NOTIFICATIONS, outputMode="Append", timeMode="None"
-    )
     root = out_dir.rstrip("/")
-    with _state_in_rocks_db(spark):
-        query = (
-            told.writeStream.format("parquet").outputMode("append")
-            .option("path", f"{root}/notifications").option("checkpointLocation", f"{root}/_checkpoint")
-            .trigger(availableNow=True).start()
-        )
-    query.awaitTermination()
-    return spark.read.schema(NOTIFICATIONS).parquet(f"{root}/notifications")
+    posted_dir, liked_dir, told_dir = (f"{root}/{name}" for name in ("posted", "liked", "notifications"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        jams = ingest.ingest_jam_lines(batch.filter("is_jam"), deduplicate=False).valid
+        first = F.min_by(F.struct(F.col("user_id").alias("poster_id"), "artist", "title"), delivery_position())
+        jams = jams.groupBy("jam_id").agg(first.alias("_first")).select("jam_id", "_first.*")
+        known = read_batches(spark, posted_dir, POSTED, before=batch_id)
+        write_batch(jams.join(known, "jam_id", "left_anti"), posted_dir, batch_id)
+
+        likes = ingest.ingest_like_lines(batch.filter("NOT is_jam"), deduplicate=False).valid
+        likes = likes.select("jam_id", F.col("user_id").alias("liker_id")).distinct()
+        earlier = read_batches(spark, liked_dir, LIKED, before=batch_id)
+        write_batch(likes.join(earlier, ["jam_id", "liker_id"], "left_anti"), liked_dir, batch_id)
+
+        # What was just written is read back, so nothing is worked out twice.
+        new_jams = spark.read.schema(POSTED).parquet(f"{posted_dir}/batch_id={batch_id}")
+        new_likes = spark.read.schema(LIKED).parquet(f"{liked_dir}/batch_id={batch_id}")
+        told = lookup_join(new_likes, known.unionByName(new_jams), "jam_id").unionByName(lookup_join(earlier, new_jams, "jam_id"))
+        told = told.filter("liker_id <> poster_id").select("jam_id", "liker_id", "poster_id", "artist", "title")
+        write_batch(told, told_dir, batch_id)
+
+    jams = read_deliveries(spark, jams_dir, files_per_batch).withColumn("is_jam", F.lit(True))
+    likes = read_deliveries(spark, likes_dir, files_per_batch).withColumn("is_jam", F.lit(False))
+    run_available(jams.unionByName(likes), handle, f"{root}/_checkpoint")
+    return read_batches(spark, told_dir, NOTIFICATIONS)

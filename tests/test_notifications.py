@@ -33,3 +33,13 @@ def test_matches_across_restarts(spark, tmp_path):
     assert second == first | {(1, 2, 3, "two")}
     third = deliver(2, [jam(0, 0, "edited again"), jam(2, 4, "three")], [like(4, 0), like(2, 1), like(5, 7)])
     assert third == second | {(0, 4, 0, "one")}
+
+
+def test_backlog_is_matched_in_one_batch(spark, tmp_path):
+    jams, likes, out = (str(tmp_path / n) for n in ("jams", "likes", "out"))
+    for number in range(3):  # made-up deliveries that wait together
+        line_table(spark, [jam(number, 0, f"title {number}")], f"jams-{number}.tsv").coalesce(1).write.mode("append").parquet(jams)
+        line_table(spark, [f"{U[1 + number]}\t{J[2 - number]}"] * 2, f"likes-{number}.tsv").coalesce(1).write.mode("append").parquet(likes)
+    got = {(J.index(r.jam_id), U.index(r.liker_id), r.title) for r in stream_like_notifications(spark, jams, likes, out).collect()}
+    assert got == {(2, 1, "title 2"), (1, 2, "title 1"), (0, 3, "title 0")}
+    assert len(list((tmp_path / "out" / "_checkpoint" / "commits").glob("[0-9]*"))) == 1
