@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jamlens.operators.overlaps import sorted_ids
 from jamlens.operators.rank import top_n_per_group
 from jamlens.operators.skew import lookup_join, salted_join
 from jamlens.plans.catalog import RESOLVE_TRACKS_SQL, resolved_tracks_of, sql_name_key, tracked_jams
@@ -68,24 +69,31 @@ def track_spread_of(jams: DataFrame, follows: DataFrame) -> DataFrame:
     in each round takes over where that one points, which doubles the distance.
     """
     checkpoint_dir(jams.sparkSession)
-    taken = tracked_jams(jams).filter("creation_date is not null").groupBy(*TRACK, "user_id").agg(F.min("creation_date").alias("first_date")).checkpoint()
-    follows = follows.select(F.col("follower_user_id").alias("user_id"), F.col("followed_user_id").alias("source"))
-    follows = follows.join(taken.select(F.col("user_id").alias("source")).distinct(), "source", "left_semi")
-    theirs = taken.select(*TRACK, F.col("user_id").alias("source"), F.col("first_date").alias("earlier"))
-    asked = lookup_join(salted_join(taken, follows, "user_id"), theirs, [*TRACK, "source"]).filter("earlier < first_date")
+    taken = tracked_jams(jams).filter("creation_date is not null").groupBy(F.struct(*TRACK).alias("_track"), "user_id").agg(F.min("creation_date").alias("first_date")).checkpoint()
+    # Numbers stand for tracks and users until the end: rows of both are compared once per follow.
+    tracks, users = sorted_ids(taken, "_track", "track"), sorted_ids(taken, "user_id", "user")
+    taken = taken.join(tracks, "_track").join(users, "user_id").select("track", "user", "first_date").checkpoint()
+    follows = follows.join(users.select(F.col("user_id").alias("follower_user_id"), "user"), "follower_user_id")
+    follows = follows.join(users.select(F.col("user_id").alias("followed_user_id"), F.col("user").alias("source")), "followed_user_id").select("user", "source").checkpoint()
+    theirs = taken.select("track", F.col("user").alias("source"), F.col("first_date").alias("earlier"))
+    asked = salted_join(taken, follows, "user").join(theirs, ["track", "source"]).filter("earlier < first_date")
     latest = F.min(F.struct(-F.unix_date("earlier"), "source"))["source"]
-    sources = asked.groupBy(*TRACK, "user_id").agg(latest.alias("from_user_id"))
+    sources = asked.groupBy("track", "user").agg(latest.alias("giver"))
 
-    placed = taken.join(sources, [*TRACK, "user_id"], "left").withColumns(
-        {"up": F.coalesce("from_user_id", "user_id"), "steps": F.col("from_user_id").isNotNull().cast("int")}
+    placed = taken.join(sources, ["track", "user"], "left").withColumns(
+        {"up": F.coalesce("giver", "user"), "steps": F.col("giver").isNotNull().cast("int")}
     ).checkpoint()
-    origins = placed.filter("from_user_id is null")
+    origins = placed.filter("giver is null")
     while True:
-        above = placed.select(*TRACK, F.col("user_id").alias("up"), F.col("up").alias("higher"), F.col("steps").alias("more"))
-        moved = lookup_join(placed.filter("from_user_id is not null"), above, [*TRACK, "up"]).checkpoint()
+        above = placed.select("track", F.col("user").alias("up"), F.col("up").alias("higher"), F.col("steps").alias("more"))
+        moved = lookup_join(placed.filter("giver is not null"), above, ["track", "up"]).checkpoint()
         placed = origins.unionByName(moved.withColumns({"up": F.col("higher"), "steps": F.col("steps") + F.col("more")}).select(*origins.columns))
         if moved.filter("more > 0").isEmpty():
-            return placed.select(*TRACK, "user_id", "first_date", "from_user_id", F.col("up").alias("origin_user_id"), "steps")
+            break
+    named = placed.join(tracks, "track").join(users, "user")
+    for number, name in (("up", "origin_user_id"), ("giver", "from_user_id")):
+        named = named.join(users.select(F.col("user").alias(number), F.col("user_id").alias(name)), number, "left")
+    return named.select("_track.*", "user_id", "first_date", "from_user_id", "origin_user_id", "steps")
 
 
 def track_spread(spark: SparkSession, base_dir: str) -> DataFrame:
