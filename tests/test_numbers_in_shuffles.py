@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from jamlens.plans import discovery
+from jamlens.plans import discovery, like_log
 
 FOLLOWS = "followed_user_id string, follower_user_id string"
 
@@ -26,6 +26,14 @@ def joined(monkeypatch):
     return watch
 
 
+def test_likes_ask_followed_users_by_number(spark, joined):
+    types = joined(like_log, "salted_join")
+    likes = spark.sql("SELECT *, timestamp_seconds(s) AS liked_at FROM VALUES ('a', 'j', 1), ('b', 'j', 2), ('b', 'k', 3) AS t (user_id, jam_id, s)")
+    got = like_log.like_influence_of(likes, spark.createDataFrame([("a", "b")], FOLLOWS)).collect()
+    assert sorted(map(tuple, got)) == [("a", 1, 1, 0), ("b", 2, 0, 1)]
+    assert types and "string" not in types
+
+
 def test_tracks_are_traced_by_number(spark, joined):
     types = joined(discovery, "salted_join")
     jams = spark.sql("SELECT user_id, 'A' AS artist, 'T' AS title, to_date(day) AS creation_date FROM VALUES ('a', '2012-01-01'), ('b', '2012-01-02') AS t (user_id, day)")
