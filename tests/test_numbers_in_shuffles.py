@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from jamlens.plans import discovery, like_log
+from jamlens.plans import discovery, like_log, social
 
 FOLLOWS = "followed_user_id string, follower_user_id string"
 
@@ -40,3 +40,11 @@ def test_tracks_are_traced_by_number(spark, joined):
     got = discovery.track_spread_of(jams, spark.createDataFrame([("a", "b")], FOLLOWS)).select("user_id", "from_user_id", "origin_user_id", "steps").collect()
     assert sorted(map(tuple, got)) == [("a", None, "a", 0), ("b", "a", "a", 1)]
     assert types and "string" not in types
+
+
+def test_feeds_offer_places_instead_of_texts(spark, joined):
+    types = joined(social, "lookup_join")
+    jams = spark.sql("SELECT jam_id, 'p' AS user_id, 'A' AS artist, 'T' AS title, to_date(day) AS creation_date, 'f' AS file, n AS line_no FROM VALUES ('i', '2012-01-01', 1), ('j', '2012-01-02', 2), ('k', null, 3) AS t (jam_id, day, n)")
+    got = social.home_feeds_of(jams, spark.createDataFrame([("p", "u")], FOLLOWS), 3).collect()
+    assert sorted((r.rank, r.jam_id, r.title) for r in got) == [(1, "j", "T"), (2, "i", "T"), (3, "k", "T")]
+    assert types == {"string", "array<bigint>"}
