@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from jamlens.operators import graph
 from jamlens.plans import discovery, like_log, social
 
 FOLLOWS = "followed_user_id string, follower_user_id string"
@@ -42,6 +43,14 @@ def test_tracks_are_traced_by_number(spark, joined):
     assert types and "string" not in types
 
 
+@pytest.mark.parametrize("job", [graph.label_propagation])
+def test_graph_rounds_pass_numbers(spark, joined, job):
+    types = joined(graph, "lookup_join")
+    edges = spark.createDataFrame([(one, two) for one in "abc" for two in "abc" if one != two], "src string, dst string")
+    assert {r.user_id for r in job(edges).collect()} == {"a", "b", "c"}
+    assert types and "string" not in types
+
+
 def test_feeds_offer_places_instead_of_texts(spark, joined):
     types = joined(social, "lookup_join")
     jams = spark.sql("SELECT jam_id, 'p' AS user_id, 'A' AS artist, 'T' AS title, to_date(day) AS creation_date, 'f' AS file, n AS line_no FROM VALUES ('i', '2012-01-01', 1), ('j', '2012-01-02', 2), ('k', null, 3) AS t (jam_id, day, n)")
