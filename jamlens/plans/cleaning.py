@@ -57,8 +57,13 @@ def distinct_likes_of(like_lines: DataFrame) -> DataFrame:
     return merge.distinct_likes(valid_likes_of(like_lines))
 
 
+def liked_pairs_of(like_lines: DataFrame) -> DataFrame:
+    """Distinct ``(user_id, jam_id)``. Copies of a line add no pair, so they need no removal of their own."""
+    return ingest.ingest_like_lines(spread_input(like_lines), deduplicate=False).valid.select("user_id", "jam_id").distinct()
+
+
 def distinct_follows_of(follower_lines: DataFrame) -> DataFrame:
-    return merge.distinct_follows(valid_follows_of(follower_lines))
+    return merge.distinct_follows(ingest.ingest_follower_lines(spread_input(follower_lines), deduplicate=False).valid)
 
 
 # ------------------------------------------------------------ ingestion
@@ -219,7 +224,7 @@ def clean_dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def like_facts_of(jam_lines: DataFrame, like_lines: DataFrame, follower_lines: DataFrame) -> DataFrame:
-    likes = distinct_likes_of(like_lines).select(F.col("user_id").alias("liker_id"), "jam_id")
+    likes = liked_pairs_of(like_lines).withColumnRenamed("user_id", "liker_id")
     jams = current_jams_of(jam_lines).select(
         "jam_id",
         F.col("user_id").alias("poster_id"),

@@ -30,3 +30,15 @@ def test_rare_tracks_are_not_paired(spark, monkeypatch):
     got = similarity.similar_tracks_of(spark.createDataFrame(posts, "user_id string, track string"), 5, probe_tracks=6).collect()
     assert sorted((-r.n_users, r.track1, r.track2) for r in got) == expected
     assert len(paired) == 2 and max(paired) < len(posts)
+
+
+def test_facts_shuffle_no_line_addresses_of_likes(spark, tmp_path):
+    ids = [f"{i:032x}" for i in range(3)]
+    tables = {"likes": [f"{ids[0]}\t{ids[1]}"] * 2, "jams": [f"{ids[1]}\t{ids[2]}\tA\tT\t2012-01-01\t\t"], "follows": [f"{ids[2]}\t{ids[0]}"] * 2}
+    for name, lines in tables.items():
+        line_table(spark, lines).repartition(1).write.parquet(str(tmp_path / name))
+    jams, likes, follows = (spark.read.parquet(str(tmp_path / name)) for name in ("jams", "likes", "follows"))
+    facts = cleaning.like_facts_of(jams, likes, follows)
+    assert [(r.liker_id, r.poster_id, r.liker_follows_poster) for r in facts.collect()] == [(ids[0], ids[2], True)]
+    scans = [line for line in facts._jdf.queryExecution().simpleString().splitlines() if "FileScan" in line]
+    assert any("ReadSchema: struct<value:string>" in line for line in scans)
