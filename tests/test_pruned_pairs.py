@@ -32,6 +32,17 @@ def test_rare_tracks_are_not_paired(spark, monkeypatch):
     assert len(paired) == 2 and max(paired) < len(posts)
 
 
+def test_lift_is_ranked_where_pairs_are_counted(spark):
+    posts = _posts()
+    likers = Counter(item for _, item in posts)
+    lift = {p: Fraction(n, likers[p[0]] * likers[p[1]]) for p, n in _shared(posts).items() if n >= 2}
+    expected = sorted(lift, key=lambda p: (-lift[p], -_shared(posts)[p], p))[:8]
+    best = similarity.artist_pair_lift_of(spark.createDataFrame(posts, "user_id string, artist_key string"), 8, 2)
+    assert [(r.artist_key1, r.artist_key2) for r in best.collect()] == expected
+    best = similarity._best_artist_pairs(spark.createDataFrame(posts, "user_id string, artist_key string"), 8, 2, similarity._lift_digits)
+    assert "FlatMapGroupsInArrow" in best._jdf.queryExecution().executedPlan().toString()
+
+
 def test_facts_shuffle_no_line_addresses_of_likes(spark, tmp_path):
     ids = [f"{i:032x}" for i in range(3)]
     tables = {"likes": [f"{ids[0]}\t{ids[1]}"] * 2, "jams": [f"{ids[1]}\t{ids[2]}\tA\tT\t2012-01-01\t\t"], "follows": [f"{ids[2]}\t{ids[0]}"] * 2}
