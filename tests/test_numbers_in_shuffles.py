@@ -43,7 +43,7 @@ def test_tracks_are_traced_by_number(spark, joined):
     assert types and "string" not in types
 
 
-@pytest.mark.parametrize("job", [graph.label_propagation])
+@pytest.mark.parametrize("job", [graph.pagerank, graph.label_propagation])
 def test_graph_rounds_pass_numbers(spark, joined, job):
     types = joined(graph, "lookup_join")
     edges = spark.createDataFrame([(one, two) for one in "abc" for two in "abc" if one != two], "src string, dst string")
